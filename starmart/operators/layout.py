@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 REPLICATE_MAX_ROWS = 2_000_000
 
 
-def replicated(dim: DataFrame, max_rows: int = REPLICATE_MAX_ROWS) -> DataFrame:
+def replicated(dim: DataFrame, max_rows: int = REPLICATE_MAX_ROWS,
+               bound_by: DataFrame | None = None) -> DataFrame:
     """Hint ``dim`` for broadcast when a bounded count proves it small.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is returned unhinted.
+    ``bound_by`` is a table whose row count bounds ``dim``'s (for instance the
+    raw catalogue a dimension is derived from with one row per entry); it is
+    counted instead of ``dim``, which avoids computing ``dim`` twice.  The
+    check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
+    table turns out to be large; a large table is returned unhinted and the
+    join falls back to a shuffle join.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    probe = dim if bound_by is None else bound_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim
 

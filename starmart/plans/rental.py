@@ -8,8 +8,13 @@ tables directly (more joins), and the OLAP functions slice, dice, roll up,
 drill down and cube the star.
 
 Scale notes.  payment and rental grow with the business; inventory, film,
-film_language and store are small catalogues whose size is checked before
-they are broadcast (``replicated``).  Aggregations that end at a coarse grain
+film_language and store are small catalogues: joins to them (and to
+the movie and store dimensions, one row per film or store) are hinted for
+broadcast only after a bounded count of the catalogue (``replicated``).  Other
+joins are left to the planner, which broadcasts a side whose estimated size is
+under ``spark.sql.autoBroadcastJoinThreshold``, and to adaptive execution,
+which converts a join once a shuffled side measures small; beyond both checks
+the join stays a sort-merge join.  Aggregations that end at a coarse grain
 first aggregate the fact at the grain of the one large dimension they still
 need to join (the customer), so the shuffle join sees one row per customer
 and group instead of one per payment.
@@ -93,7 +98,7 @@ def dim_customer(renter: DataFrame, address: DataFrame, as_of=None) -> DataFrame
 
 def dim_movie(film: DataFrame, film_language: DataFrame) -> DataFrame:
     """Films with their language name and optional original language name."""
-    lang = replicated(film_language.select("language_id", F.rtrim("name").alias("language")))
+    lang = film_language.select("language_id", F.rtrim("name").alias("language"))
     orig = lang.select(F.col("language_id").alias("original_language_id"),
                        F.col("language").alias("original_language"))
     return (film.join(lang, "language_id", "inner")
@@ -108,7 +113,7 @@ def dim_store(store: DataFrame, address: DataFrame, as_of=None) -> DataFrame:
     a = address.select("address_id", "address", "address2", "district", "city", "country",
                        "postal_code")
     stamp = load_date(as_of)
-    return (replicated(store).join(a, "address_id", "inner")
+    return (store.join(a, "address_id", "inner")
             .select(F.col("store_id").alias("store_key"), "store_id", "address", "address2",
                     "district", "city", "country", "postal_code", "manager_first_name",
                     "manager_last_name", stamp.alias("start_date"), stamp.alias("end_date")))
@@ -160,12 +165,19 @@ def surrogate_keys(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
 
 
 def build_star(src: RentalExport, as_of=None) -> SalesStar:
-    """The sales star, lazily: four dimensions and the fact."""
+    """The sales star, lazily: four dimensions and the fact.
+
+    The movie and store dimensions hold at most one row per film and per
+    store (their lookups join on unique keys), so they are marked for
+    broadcast when the film and store catalogues count under the bound.  The
+    date and customer dimensions grow with the data and are left to the
+    planner's and adaptive execution's size checks.
+    """
     return SalesStar(fact=fact_sales(src.payment, src.rental, src.inventory),
                      dim_date=dim_date(src.payment),
                      dim_customer=dim_customer(src.renter, src.address, as_of),
-                     dim_movie=dim_movie(src.film, src.film_language),
-                     dim_store=dim_store(src.store, src.address, as_of))
+                     dim_movie=replicated(dim_movie(src.film, src.film_language), bound_by=src.film),
+                     dim_store=replicated(dim_store(src.store, src.address, as_of), bound_by=src.store))
 
 
 # --------------------------------------------------------------------------
@@ -179,12 +191,12 @@ def _revenue(col: str = "sales_amount"):
 def revenue_star(star: SalesStar) -> DataFrame:
     """Revenue by film title, month and customer city from the star (three joins).
 
-    Date and movie dimensions are small and broadcast; the fact is summed per
+    Date and movie dimensions are small (broadcast by size); the fact is summed per
     (customer, title, month) before the shuffle join with the customer
     dimension, then regrouped by city name.
     """
-    dd = replicated(star.dim_date.select("date_key", "month"))
-    mv = replicated(star.dim_movie.select("movie_key", "title"))
+    dd = star.dim_date.select("date_key", "month")
+    mv = star.dim_movie.select("movie_key", "title")
     per_customer = (star.fact.join(dd, "date_key").join(mv, "movie_key")
                     .groupBy("customer_key", "title", "month")
                     .agg(F.sum("sales_amount").alias("sales_amount")))
@@ -196,8 +208,8 @@ def revenue_star(star: SalesStar) -> DataFrame:
 
 def revenue_3nf(src: RentalExport) -> DataFrame:
     """Revenue by title, month and city straight from the normalized tables (six joins)."""
-    film = replicated(src.film.join(replicated(src.film_language.select("language_id")),
-                                    "language_id", "left_semi").select("film_id", "title"))
+    film = src.film.join(src.film_language.select("language_id"), "language_id", "left_semi") \
+        .select("film_id", "title")
     m = (matched_payments(src.payment, src.rental, src.inventory)
          .join(film, "film_id")
          .groupBy("customer_id", "title", F.month("payment_date").alias("month"))
@@ -212,7 +224,7 @@ def revenue_3nf(src: RentalExport) -> DataFrame:
 
 def top_titles(src: RentalExport, k: int = 10) -> DataFrame:
     """The ``k`` film titles that earned the most revenue (ties: title ascending)."""
-    film = replicated(src.film.select("film_id", "title"))
+    film = src.film.select("film_id", "title")
     out = (matched_payments(src.payment, src.rental, src.inventory).join(film, "film_id")
            .groupBy("title").agg(_revenue("amount")))
     return out.orderBy(F.desc("revenue"), F.asc("title")).limit(k)
@@ -253,7 +265,7 @@ def customer_spend(payment: DataFrame, customer_id=None) -> DataFrame:
 
 def payment_denormalized(src: RentalExport) -> DataFrame:
     """Payments pre-joined with payer, film and store so revenue questions need no joins."""
-    film = replicated(src.film.select("film_id", "title"))
+    film = src.film.select("film_id", "title")
     payer = src.renter.select("customer_id", "first_name", "last_name", "address_id") \
         .join(src.address.select("address_id", "city"), "address_id")
     return (matched_payments(src.payment, src.rental, src.inventory)

@@ -1,8 +1,9 @@
 """OLAP questions over the rental sales star.
 
 Each function joins the fact only to the dimensions it needs.  The date,
-movie and store dimensions are bounded catalogues (days, films, stores) and
-are broadcast after a size check; the customer dimension grows with the
+movie and store dimensions are bounded catalogues (days, films, stores); the
+planner and adaptive execution broadcast them when their measured size is
+under the broadcast thresholds.  The customer dimension grows with the
 business, so the fact is first summed per customer at the requested grain and
 only that pre-aggregate is shuffled into the customer join.
 """
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import olap
-from starmart.operators.layout import replicated
 from starmart.plans.rental import MONEY, STAR_CTE_SQL, SalesStar
 
 TOP = 20
@@ -28,7 +28,7 @@ def _by_day_rating(star: SalesStar, ratings: list[str] | None = None,
         dd = dd.where(F.col("day").isin(list(days)))
     if ratings is not None:
         mv = mv.where(F.col("rating").isin(list(ratings)))
-    return (star.fact.join(replicated(dd), "date_key").join(replicated(mv), "movie_key")
+    return (star.fact.join(dd, "date_key").join(mv, "movie_key")
             .groupBy("customer_key", "day", "rating")
             .agg(F.sum("sales_amount").alias("sales_amount")))
 
@@ -73,8 +73,8 @@ def olap_drill_down(star: SalesStar, k: int = TOP) -> DataFrame:
 
 def month_country(star: SalesStar) -> DataFrame:
     """Fact rows with month (date dimension) and store country (store dimension)."""
-    dd = replicated(star.dim_date.select("date_key", "month"))
-    st = replicated(star.dim_store.select("store_key", "country"))
+    dd = star.dim_date.select("date_key", "month")
+    st = star.dim_store.select("store_key", "country")
     return star.fact.join(dd, "date_key").join(st, "store_key") \
         .select("month", "country", "sales_amount")
 

@@ -75,16 +75,18 @@ def ssb_one_dim(lineorder: DataFrame, dwdate: DataFrame, year: int = 1997,
                   .cast("long").alias("revenue")).select("revenue")
 
 
-def ssb_two_dim(lineorder: DataFrame, part: DataFrame, supplier: DataFrame, dwdate: DataFrame,
+def ssb_two_dim(lineorder: DataFrame, part: DataFrame, supplier: DataFrame,
                 category: str = "PROMO", region: str = "AMERICA") -> DataFrame:
-    """Revenue by year and brand for one part category and one supplier region."""
+    """Revenue by year and brand for one part category and one supplier region.
+
+    The year is taken from the order date itself, so a line without a date
+    still counts (under a NULL year) instead of being lost in a date join.
+    """
     p = part.where(F.col("p_category") == category).select("p_partkey", "p_brand1")
     s = replicated(supplier.where(F.col("s_region") == region).select("s_suppkey"))
-    d = replicated(dwdate.select("d_datekey", "d_year"))
     j = (lineorder.join(s, lineorder["lo_suppkey"] == s["s_suppkey"])
-         .join(p, lineorder["lo_partkey"] == p["p_partkey"])
-         .join(d, lineorder["lo_orderdate"] == d["d_datekey"]))
-    out = j.groupBy(F.col("d_year").alias("year"), F.col("p_brand1").alias("brand")) \
+         .join(p, lineorder["lo_partkey"] == p["p_partkey"]))
+    out = j.groupBy(F.year("lo_orderdate").alias("year"), F.col("p_brand1").alias("brand")) \
         .agg(F.sum("lo_revenue").cast("long").alias("revenue"))
     return out.orderBy("year", "brand")
 
