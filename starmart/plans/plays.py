@@ -9,8 +9,9 @@ Two variants are supported, as the warehouse has been run both ways:
 
 Scale notes.  The event log is by far the largest input and the catalog is a
 few percent of it, so the play-catalog match is a shuffle join on the text
-keys; adaptive execution splits the partitions of hit songs that every user
-plays.  Dimensions are ``distinct``/``groupBy`` aggregations with partial
+keys.  Hit songs that every user plays would load one task each; their plays
+are found from a sample and joined to their few catalog rows by broadcast,
+and only the other plays are shuffled (``operators.skew``).  Dimensions are ``distinct``/``groupBy`` aggregations with partial
 aggregation before the shuffle, so the heaviest listener (a tenth of all rows)
 is combined map-side rather than sent whole to one task.  Nothing here needs
 a window over the log.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_of_week_sunday0, epoch_ms_to_second, epoch_ms_to_timestamp
 from starmart.functions.keys import hash_key, second_text, text_id_to_long, whole_number
 from starmart.operators.keys import latest_per_key, unique_key
+from starmart.operators.skew import split_hot_join
 from starmart.sources import read_table
 from starmart.sources.events import EVENT_SCHEMA
 
@@ -128,8 +130,12 @@ def stage_song_catalog(songs: DataFrame) -> DataFrame:
 # Facts
 # --------------------------------------------------------------------------
 
-def fact_plays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
-    """Variant A: distinct plays matching a catalog song on title and artist name."""
+def fact_plays_matched(log: DataFrame, songs: DataFrame, split_hot: bool = True) -> DataFrame:
+    """Variant A: distinct plays matching a catalog song on title and artist name.
+
+    ``split_hot`` joins the plays of hit songs by broadcast (see
+    ``operators.skew``); it samples the log first, so it is for batch input.
+    """
     plays = _plays(log).where(_has_user()).select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         F.col("userId").cast("long").alias("user_id"),
@@ -137,20 +143,27 @@ def fact_plays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("userAgent").alias("user_agent"), "song", "artist")
     cat = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                        "song_id", "artist_id").distinct()
-    matched = (plays.join(cat, ["song", "artist"], "inner")
+    keys = ["song", "artist"]
+    joined = split_hot_join(plays, cat, keys, "inner") if split_hot else plays.join(cat, keys, "inner")
+    matched = (joined
                .select("start_time", "user_id", "song_id", "artist_id", "session_id",
                        "location", "user_agent").distinct())
     return unique_key(matched, "song_play_id")
 
 
-def fact_plays_all(log: DataFrame, songs: DataFrame) -> DataFrame:
-    """Variant B: every play, left-matched on title, artist and whole-second length."""
+def fact_plays_all(log: DataFrame, songs: DataFrame, split_hot: bool = True) -> DataFrame:
+    """Variant B: every play, left-matched on title, artist and whole-second length.
+
+    ``split_hot`` joins the plays of hit songs by broadcast (see
+    ``operators.skew``); it samples the log first, so it is for batch input.
+    """
     plays = _plays(log).select(
         epoch_ms_to_second("ts").alias("start_time"), "userId", "level", "sessionId",
         "location", "userAgent", "song", "artist", F.round("length", 0).alias("__len"))
     cat = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                        F.round("duration", 0).alias("__len"), "song_id", "artist_id")
-    joined = plays.join(cat, ["song", "artist", "__len"], "left")
+    keys = ["song", "artist", "__len"]
+    joined = split_hot_join(plays, cat, keys, "left") if split_hot else plays.join(cat, keys, "left")
     return joined.select(
         hash_key(F.col("sessionId"), second_text("start_time")).alias("play_id"),
         "start_time", text_id_to_long("userId").alias("user_id"), "level", "song_id",
@@ -443,3 +456,28 @@ SELECT 'sessionId' AS key_name, count(*) AS keys, min(n) AS min_rows, max(n) AS
 UNION ALL
 SELECT 'userId', count(*), min(n), max(n), sum(n) / count(*), max(n) / sum(n) FROM u
 """
+
+
+def plays_by_hour(log: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per hour of day (UTC) and subscription level.
+
+    A play is one NextSong event (the fact may hold it more than once when
+    several catalog records match); the hour is that of its whole-second
+    start time, as in the time dimension.  Plays of logged-out listeners
+    count as plays but not as listeners.
+    """
+    plays = _plays(log).select(F.hour(epoch_ms_to_second("ts")).alias("hour"), "level",
+                               text_id_to_long("userId").alias("user_id"))
+    return (plays.groupBy("hour", "level")
+            .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")))
+
+
+def run_plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return plays_by_hour(_log(spark, root))
+
+
+PLAYS_BY_HOUR_SQL = f"""
+SELECT CAST(hour({_START_SEC}) AS INTEGER) AS hour, level, count(*) AS plays,
+       count(DISTINCT NULLIF(userId, '')) AS listeners
+FROM play_log WHERE page = 'NextSong' GROUP BY 1, 2
+"""

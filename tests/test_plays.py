@@ -22,6 +22,7 @@ CASES = [
     (plays.run_play_quality_report, plays.PLAY_QUALITY_REPORT_SQL),
     (plays.run_play_duplicate_keys, plays.PLAY_DUPLICATE_KEYS_SQL),
     (plays.run_session_key_spread, plays.SESSION_KEY_SPREAD_SQL),
+    (plays.run_plays_by_hour, plays.PLAYS_BY_HOUR_SQL),
 ]
 
 
