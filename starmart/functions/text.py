@@ -34,3 +34,13 @@ def normalize_question(text) -> Column:
 def normalize_search_text(text) -> Column:
     """Lighter form: collapse marks, drop detached ones, lower-case and strip; inner spacing kept."""
     return _strip(F.lower(_collapse_marks(as_col(text))))
+
+
+def strip_text(text) -> Column:
+    """Strip white space (any Unicode white space) at both ends."""
+    return _strip(as_col(text))
+
+
+def full_name(first, last) -> Column:
+    """First and last name joined by one space; NULL when either is NULL."""
+    return F.concat(as_col(first), F.lit(" "), as_col(last))
