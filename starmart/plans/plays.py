@@ -95,17 +95,25 @@ def stage_by_paths(lines: DataFrame, paths=STAGE_PATHS, value_col: str = "value"
 
     ``decimal0`` columns are rounded half away from zero to decimal(18,0);
     ``userid`` is text turned into a number (NULL for '').  A line that is
-    not a valid JSON object fails the load.
+    not a valid JSON object fails the load.  Each line is parsed once; paths
+    of the form ``$.key`` are looked up in that parse (keys match exactly),
+    deeper paths are evaluated on the line's text.
     """
-    v = F.col(value_col)
+    from starmart.sources.lake import parse_object
     where = F.col(file_col) if file_col else F.lit("input")
-    valid = F.get_json_object(v, "$").isNotNull() & F.ltrim(v).startswith("{")
-    checked = F.when(valid, v).otherwise(
-        F.raise_error(F.concat(F.lit("malformed JSON line in "), where)))
-    base = lines.select(checked.alias("__line"))
+    keep = [where.alias("__file")]
+    parsed = lines.select(F.col(value_col).alias("__line"), parse_object(F.col(value_col)).alias("__obj"),
+                          *keep)
+    checked = F.when(F.col("__obj").isNotNull(), F.col("__obj")).otherwise(
+        F.raise_error(F.concat(F.lit("malformed JSON line in "), F.col("__file"))))
+    base = parsed.select("__line", checked.alias("__obj"))
     cols = []
     for name, path, kind in paths:
-        raw = F.get_json_object(F.col("__line"), path)
+        key = path[2:]
+        if path.startswith("$.") and key.replace("_", "").isalnum():
+            raw = F.try_element_at(F.col("__obj"), F.lit(key))
+        else:
+            raw = F.get_json_object(F.col("__line"), path)
         if kind == "decimal0":
             c = whole_number(raw)
         elif kind == "userid":
