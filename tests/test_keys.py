@@ -43,7 +43,7 @@ def test_latest_per_key_brute_force(spark):
 
 
 def test_keyed_upsert_last_write_wins(spark):
-    # Rows of the published primary-key example, in insert order (seq).
+    # A five-row music catalogue in insert order (seq).
     rows = [(1, 1970, "The Beatles", "Let it Be", "Liverpool"),
             (2, 1965, "The Beatles", "Rubber Soul", "Oxford"),
             (3, 1965, "The Who", "My Generation", "London"),

@@ -19,8 +19,8 @@ def test_matches_reference_sql(spark, sf01, duck, run, sql):
     same_bag(run(spark, sf01), duck, sql)
 
 
-def test_music_store_example(spark):
-    # The published normalization example: transactions with album lists.
+def test_record_store_normal_forms(spark):
+    # A small record-store sales table: transactions with album lists.
     rows = [(1, "Amanda", "Sam", 2000, ["Rubber Soul", "Let it Be"], 40),
             (2, "Toby", "Sam", 2000, ["My Generation"], 19),
             (3, "Max", "Bob", 2018, ["Meet the Beatles", "Help!"], 45)]

@@ -1,4 +1,4 @@
-"""Rental star, revenue questions and OLAP operators against reference SQL and goldens."""
+"""Rental star, revenue questions and OLAP operators against reference SQL and known results."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def test_star_schema_types(spark, sf01):
 
 
 def _cube_input(spark):
-    # The ten month-by-country cells of the published cube golden.
+    # Ten month-by-country revenue cells whose margins and total are known.
     cells = [(1, "Australia", "2364.19"), (1, "Canada", "2460.24"), (2, "Australia", "4895.10"),
              (2, "Canada", "4736.78"), (3, "Australia", "12060.33"), (3, "Canada", "11826.23"),
              (4, "Australia", "14136.07"), (4, "Canada", "14423.39"), (5, "Australia", "271.08"),
@@ -74,7 +74,7 @@ def _cube_input(spark):
                                  "month smallint, country string, sales_amount decimal(18,2)")
 
 
-def test_cube_golden(spark):
+def test_cube_known_margins(spark):
     cube = olap.cube(_cube_input(spark), ["month", "country"], "sales_amount", cast="decimal(18,2)")
     got = {(r.gid, r.month, r.country): r.revenue for r in cube.collect()}
     assert len(got) == 18
