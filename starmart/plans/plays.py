@@ -304,8 +304,11 @@ def _songs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "song_catalog")
 
 
-def run_stage_play_log(spark: SparkSession, root: str) -> DataFrame:
-    return stage_play_log(_log(spark, root))
+def run_stage_play_log(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the staging table with the typed log and return it as stored."""
+    from starmart.session import scratch_path
+    from starmart.sources.tables import stage_replace
+    return stage_replace(stage_play_log(_log(spark, root)), target or scratch_path(spark, "staging_events"))
 
 
 def run_fact_plays_matched(spark: SparkSession, root: str) -> DataFrame:

@@ -76,3 +76,47 @@ def test_ssb_layouts_agree(spark, tmp_dir):
     assert drill == [("CITY_3", "CITY_1", 1997, 980)]
     two = [tuple(r) for r in ssb.ssb_two_dim(d["lineorder"], d["part"], d["supplier"]).collect()]
     assert two == [(1997, "B1", 980)]
+
+
+def test_comma_join_sql_equals_dataframe_forms(spark, sf01):
+    from helpers import bag, rows_of
+    li = spark.read.parquet(f"{sf01}/lineitem.parquet")
+    od = spark.read.parquet(f"{sf01}/orders.parquet")
+    lo = li.join(od, F.col("l_orderkey") == F.col("o_orderkey")).select(
+        F.col("l_partkey").alias("lo_partkey"), F.col("l_suppkey").alias("lo_suppkey"),
+        F.col("o_custkey").alias("lo_custkey"), F.to_date("o_orderdate").alias("lo_orderdate"),
+        F.col("l_quantity").alias("lo_quantity"),
+        F.round(F.col("l_extendedprice") * 100).cast("long").alias("lo_extendedprice"),
+        F.round(F.col("l_discount") * 100).cast("int").alias("lo_discount")) \
+        .withColumn("lo_revenue", F.expr("lo_extendedprice * (100 - lo_discount) div 100"))
+    part = spark.read.parquet(f"{sf01}/part.parquet").select(
+        "p_partkey", F.col("p_type").alias("p_category"), F.col("p_brand").alias("p_brand1"))
+    sup = spark.read.parquet(f"{sf01}/supplier.parquet").select(
+        "s_suppkey", F.concat(F.lit("CITY_"), (F.col("s_nationkey") % 5).cast("string")).alias("s_city"),
+        F.when(F.col("s_nationkey") < 5, "AMERICA").otherwise("ASIA").alias("s_region"))
+    cus = spark.read.parquet(f"{sf01}/customer.parquet").select(
+        "c_custkey", F.concat(F.lit("CITY_"), (F.col("c_nationkey") % 5).cast("string")).alias("c_city"))
+    dw = lo.select(F.col("lo_orderdate").alias("d_datekey")).distinct().select(
+        "d_datekey", F.year("d_datekey").alias("d_year"),
+        F.concat(F.date_format("d_datekey", "MMM"), F.year("d_datekey").cast("string")).alias("d_yearmonth"))
+    t = {"lineorder": lo, "part": part, "supplier": sup, "customer": cus, "dwdate": dw}
+    pairs = {"one_dim": ssb.ssb_one_dim(lo, dw), "two_dim": ssb.ssb_two_dim(lo, part, sup),
+             "drill": ssb.ssb_drill(lo, cus, sup, dw), "same_dist": ssb.ssb_same_dist(lo, part)}
+    for name, df in pairs.items():
+        q = ssb.ssb_sql(spark, t, name)
+        assert "CartesianProduct" not in _plan(q)
+        assert bag(rows_of(q)) == bag(rows_of(df))
+
+
+def test_queries_do_not_depend_on_session_time_zone(spark, sf01, duck):
+    from helpers import same_bag
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for run, sql in [(plays.run_stage_play_log, plays.STAGE_PLAY_LOG_SQL),
+                         (plays.run_fact_plays_all, plays.FACT_PLAYS_ALL_SQL),
+                         (plays.run_dim_time, plays.DIM_TIME_SQL),
+                         (rental.run_dim_date, rental.DIM_DATE_SQL)]:
+            same_bag(run(spark, sf01), duck, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
