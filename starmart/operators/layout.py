@@ -28,17 +28,28 @@ def replicated(dim: DataFrame, max_rows: int = REPLICATE_MAX_ROWS,
     return dim
 
 
-def save_bucketed(df: DataFrame, table: str, path: str, key: str | list[str], buckets: int,
-                  sort_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count when none is given: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def save_bucketed(df: DataFrame, table: str, path: str, key: str | list[str],
+                  buckets: int | None = None, sort_by: list[str] | None = None,
+                  mode: str = "overwrite") -> DataFrame:
     """Store ``df`` as a catalog table bucketed (co-located) on ``key``.
 
     Two tables bucketed the same way on their join key join without moving
     rows.  ``sort_by`` orders rows inside each bucket so that min/max
-    statistics skip row groups on range filters.  The table lives at an
-    explicit ``path`` so its files outlive the session catalog.
+    statistics skip row groups on range filters.  Rows are first hash
+    partitioned on the key into as many partitions as buckets (the same hash
+    the buckets use), so each bucket is written as one file rather than one
+    file per writing task.  The table lives at an explicit ``path`` so its
+    files outlive the session catalog.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    writer = df.write.mode(mode).option("path", path).bucketBy(buckets, *keys)
+    buckets = buckets or default_buckets(df.sparkSession)
+    writer = (df.repartition(buckets, *keys).write.mode(mode).option("path", path)
+              .bucketBy(buckets, *keys))
     if sort_by:
         writer = writer.sortBy(*sort_by)
     writer.format("parquet").saveAsTable(table)

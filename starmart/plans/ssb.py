@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.layout import ensure_database, replicated
+from starmart.operators.layout import ensure_database, replicated, save_bucketed
 from starmart.sources.files import load_delimited
 
 # Declared column types of the five tables, in file order.
@@ -118,7 +118,7 @@ def ssb_same_dist(lineorder: DataFrame, part: DataFrame) -> DataFrame:
 
 
 def tuned_layout(spark: SparkSession, tables: dict[str, DataFrame], db: str, root: str,
-                 buckets: int = 8) -> dict[str, DataFrame]:
+                 buckets: int | None = None) -> dict[str, DataFrame]:
     """Store the tables in the tuned layout inside namespace ``db``.
 
     lineorder: bucketed on part key, sorted by order date; part: bucketed and
@@ -129,16 +129,16 @@ def tuned_layout(spark: SparkSession, tables: dict[str, DataFrame], db: str, roo
     out = {}
     specs = {"lineorder": ("lo_partkey", ["lo_orderdate"]), "part": ("p_partkey", ["p_partkey"])}
     for name, df in tables.items():
-        w = df.write.mode("overwrite").format("parquet").option("path", f"{root}/{db}/{name}")
+        table = f"`{db}`.`{name}`"
+        path = f"{root}/{db}/{name}"
         if name in specs:
             key, sort = specs[name]
-            w = w.bucketBy(buckets, key).sortBy(*sort)
+            out[name] = save_bucketed(df, table, path, key, buckets, sort_by=sort)
         else:
             first = df.columns[0]
-            df = df.repartitionByRange(first).sortWithinPartitions(first)
-            w = df.write.mode("overwrite").format("parquet").option("path", f"{root}/{db}/{name}")
-        w.saveAsTable(f"`{db}`.`{name}`")
-        out[name] = spark.table(f"`{db}`.`{name}`")
+            (df.repartitionByRange(first).sortWithinPartitions(first)
+             .write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table))
+            out[name] = spark.table(table)
     return out
 
 
@@ -159,7 +159,7 @@ def load_ssb_text(spark: SparkSession, text_root: str, sep: str = "|") -> dict[s
             for name in SSB_TABLES}
 
 
-def bulk_load(spark: SparkSession, text_root: str, target: str, buckets: int = 8,
+def bulk_load(spark: SparkSession, text_root: str, target: str, buckets: int | None = None,
               sep: str = "|") -> DataFrame:
     """Load the five tables twice, default and tuned layout, in separate namespaces.
 
