@@ -9,8 +9,6 @@ pre-aggregate rather than over fact rows.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,14 +71,6 @@ def cube(df: DataFrame, dims: list[str], measure: str, out: str = "revenue",
     return res.select(*cols)
 
 
-def all_subsets(dims: list[str]) -> list[list[str]]:
-    """Every subset of ``dims``, the full set first and the empty set last."""
-    out = []
-    for n in range(len(dims), -1, -1):
-        out.extend([list(c) for c in combinations(dims, n)])
-    return out
-
-
 def union_levels(df: DataFrame, dims: list[str], sets: list[list[str]], measure: str,
                  out: str = "revenue", cast: str | None = None,
                  level_col: str | None = None, level_names: list[str] | None = None,
