@@ -15,11 +15,7 @@ def hash_key(*parts) -> Column:
     depend on an engine's default timestamp format.  A NULL part gives a NULL
     key, as ``concat`` does.
     """
-    texts = []
-    for p in parts:
-        c = as_col(p)
-        texts.append(c)
-    return F.md5(F.concat(*[t.cast("string") for t in texts]))
+    return F.md5(F.concat(*[as_col(p).cast("string") for p in parts]))
 
 
 def second_text(ts) -> Column:

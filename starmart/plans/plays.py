@@ -11,10 +11,10 @@ Scale notes.  The event log is by far the largest input and the catalog is a
 few percent of it, so the play-catalog match is a shuffle join on the text
 keys.  Hit songs that every user plays would load one task each; their plays
 are found from a sample and joined to their few catalog rows by broadcast,
-and only the other plays are shuffled (``operators.skew``).  Dimensions are ``distinct``/``groupBy`` aggregations with partial
-aggregation before the shuffle, so the heaviest listener (a tenth of all rows)
-is combined map-side rather than sent whole to one task.  Nothing here needs
-a window over the log.
+and only the other plays are shuffled (``operators.skew``).  Dimensions are
+``distinct``/``groupBy`` aggregations with partial aggregation before the
+shuffle, so the heaviest listener (a tenth of all rows) is combined map-side
+rather than sent whole to one task.  Nothing here needs a window over the log.
 """
 
 from __future__ import annotations
