@@ -11,9 +11,9 @@ from starmart.functions import as_col
 def hash_key(*parts) -> Column:
     """Lower-case hex MD5 of the parts' text concatenated with no separator.
 
-    Timestamps are rendered as ``yyyy-MM-dd HH:mm:ss`` so the key does not
-    depend on an engine's default timestamp format.  A NULL part gives a NULL
-    key, as ``concat`` does.
+    Render timestamps with ``second_text`` first, so the key does not depend
+    on an engine's default timestamp format.  A NULL part gives a NULL key,
+    as ``concat`` does.
     """
     return F.md5(F.concat(*[as_col(p).cast("string") for p in parts]))
 

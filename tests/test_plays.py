@@ -44,6 +44,7 @@ LOG_COLS = ("artist string, auth string, firstName string, gender string, itemIn
 
 
 def _log(spark, rows):
+    """Made-up app events for the tests; unspecified fields take plain defaults."""
     full = []
     for r in rows:
         d = dict(artist=None, auth="Logged In", firstName=None, gender=None, itemInSession=0,
