@@ -492,3 +492,31 @@ SELECT CAST(hour({_START_SEC}) AS INTEGER) AS hour, level, count(*) AS plays,
        count(DISTINCT NULLIF(userId, '')) AS listeners
 FROM play_log WHERE page = 'NextSong' GROUP BY 1, 2
 """
+
+
+def session_summary(log: DataFrame) -> DataFrame:
+    """Per listening session: its listener, first and last play, plays and distinct songs.
+
+    A session belongs to one listener; logged-out sessions have a NULL user.
+    The distinct-song count is a two-step aggregation (session and song
+    first), so a very long session is combined before the shuffle.
+    """
+    plays = _plays(log).select(F.col("sessionId").alias("session_id"),
+                               text_id_to_long("userId").alias("user_id"),
+                               epoch_ms_to_timestamp("ts").alias("start_time"), "song")
+    return plays.groupBy("session_id").agg(
+        F.max("user_id").alias("user_id"), F.min("start_time").alias("first_play"),
+        F.max("start_time").alias("last_play"), F.count(F.lit(1)).alias("plays"),
+        F.countDistinct("song").alias("distinct_songs"))
+
+
+def run_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return session_summary(_log(spark, root))
+
+
+SESSION_SUMMARY_SQL = f"""
+SELECT sessionId AS session_id, max(CAST(NULLIF(userId, '') AS BIGINT)) AS user_id,
+       min({_START_MS}) AS first_play, max({_START_MS}) AS last_play, count(*) AS plays,
+       count(DISTINCT song) AS distinct_songs
+FROM play_log WHERE page = 'NextSong' GROUP BY sessionId
+"""

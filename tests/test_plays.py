@@ -23,6 +23,7 @@ CASES = [
     (plays.run_play_duplicate_keys, plays.PLAY_DUPLICATE_KEYS_SQL),
     (plays.run_session_key_spread, plays.SESSION_KEY_SPREAD_SQL),
     (plays.run_plays_by_hour, plays.PLAYS_BY_HOUR_SQL),
+    (plays.run_session_summary, plays.SESSION_SUMMARY_SQL),
 ]
 
 
