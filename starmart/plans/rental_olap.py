@@ -138,6 +138,9 @@ ORDER BY revenue DESC, d.day, m.rating, c.{attr} NULLS LAST LIMIT 20
 
 OLAP_BASE_SQL = _top_sql("city")
 OLAP_SLICE_SQL = _top_sql("city", "WHERE m.rating = 'PG-13'")
+OLAP_DICE_SQL = _top_sql("city", """WHERE m.rating IN ('PG-13', 'PG') AND d.day IN (1, 15, 30)
+  AND c.city IN (SELECT a.city FROM renter r JOIN address a ON r.address_id = a.address_id
+                 WHERE a.city IS NOT NULL ORDER BY r.customer_id LIMIT 3)""")
 OLAP_ROLL_UP_SQL = _top_sql("country")
 OLAP_DRILL_DOWN_SQL = _top_sql("district")
 
