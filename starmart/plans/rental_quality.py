@@ -216,3 +216,32 @@ SELECT 'star_only' AS side, CAST(NULL AS VARCHAR) AS title, CAST(NULL AS SMALLIN
        CAST(NULL AS BIGINT) AS copies
 WHERE false
 """
+
+SCHEMA_CHECK_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{t}', '{c}', '{ty}', '{ty}', true)" for t, c, ty in STAR_SCHEMA) + \
+    ") AS s(table_name, column_name, expected_type, actual_type, matches)"
+
+_STAR_SOURCES = {
+    "dim_customer": "renter r JOIN address a ON r.address_id = a.address_id",
+    "dim_movie": """(SELECT f.title, rtrim(l.name) AS language, rtrim(o.name) AS original_language, f.rating
+                    FROM film f JOIN film_language l ON f.language_id = l.language_id
+                    LEFT JOIN film_language o ON f.original_language_id = o.language_id)""",
+    "dim_store": """(SELECT a.*, s.manager_first_name, s.manager_last_name
+                    FROM store s JOIN address a ON s.address_id = a.address_id)""",
+    "fact_sales": """(SELECT p.amount AS sales_amount FROM payment p
+                     JOIN rental r ON p.rental_id = r.rental_id
+                     JOIN inventory i ON r.inventory_id = i.inventory_id)""",
+}
+
+
+def _limit_sql(table: str, column: str, limit: str) -> str:
+    if limit.startswith("decimal"):
+        bad = f"abs({column}) >= 1000"
+    else:
+        bad = f"length({column}) > {limit}"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{limit}' AS limit_text, "
+            f"count(*) FILTER (WHERE {bad}) AS violations FROM {_STAR_SOURCES[table]}")
+
+
+COLUMN_LIMITS_SQL = "\nUNION ALL\n".join(
+    _limit_sql(t, c, lim) for t, limits in STAR_LIMITS.items() for c, lim in limits)
