@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.layout import partitions_for
 from starmart.session import checkpoint_root
 
 _PID = "__pid"
@@ -33,7 +34,7 @@ def dense_key(df: DataFrame, name: str, order_by: list, start: int = 1,
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = partitions or partitions_for(df)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn(_PID, F.spark_partition_id())

@@ -28,9 +28,19 @@ def replicated(dim: DataFrame, max_rows: int = REPLICATE_MAX_ROWS,
     return dim
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Bucket count when none is given: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(df: DataFrame) -> int:
+    """Partition count for range-partitioned or bucketed output of ``df``.
+
+    It is the session's ``spark.sql.shuffle.partitions``, the knob a cluster
+    sizes to its data so that each partition fits an executor.  (Asking the
+    DataFrame for its own partition count would run its shuffles early.)
+    """
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def default_buckets(df: DataFrame) -> int:
+    """Bucket count when none is given (see ``partitions_for``)."""
+    return partitions_for(df)
 
 
 def save_bucketed(df: DataFrame, table: str, path: str, key: str | list[str],
@@ -47,7 +57,7 @@ def save_bucketed(df: DataFrame, table: str, path: str, key: str | list[str],
     files outlive the session catalog.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    buckets = buckets or default_buckets(df.sparkSession)
+    buckets = buckets or default_buckets(df)
     writer = (df.repartition(buckets, *keys).write.mode(mode).option("path", path)
               .bucketBy(buckets, *keys))
     if sort_by:
@@ -59,7 +69,7 @@ def save_bucketed(df: DataFrame, table: str, path: str, key: str | list[str],
 def save_sorted(df: DataFrame, path: str, sort_by: list[str], partitions: int | None = None,
                 mode: str = "overwrite") -> None:
     """Store ``df`` range-partitioned and sorted on ``sort_by`` (a sort key)."""
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    n = partitions or partitions_for(df)
     (df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
        .write.mode(mode).parquet(path))
 

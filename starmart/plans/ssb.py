@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.layout import ensure_database, replicated, save_bucketed
+from starmart.operators.layout import default_buckets, ensure_database, replicated, save_bucketed
 from starmart.sources.files import load_delimited
 
 # Declared column types of the five tables, in file order.
@@ -127,6 +127,8 @@ def tuned_layout(spark: SparkSession, tables: dict[str, DataFrame], db: str, roo
     """
     ensure_database(spark, db)
     out = {}
+    # Co-location needs the same bucket count on both sides; it follows the fact.
+    buckets = buckets or default_buckets(tables["lineorder"])
     specs = {"lineorder": ("lo_partkey", ["lo_orderdate"]), "part": ("p_partkey", ["p_partkey"])}
     for name, df in tables.items():
         table = f"`{db}`.`{name}`"
