@@ -125,3 +125,19 @@ def test_key_spread_counts_hot_key(spark):
     r = {x.key_name: x for x in plays.session_key_spread(log).collect()}["userId"]
     assert (r.keys, r.min_rows, r.max_rows) == (3, 1, 6)
     assert r.top_share == pytest.approx(0.75)
+
+
+def test_dimensions_keep_level_changes_and_text_as_written(spark):
+    log = _log(spark, [dict(userId="5", level="free", firstName="A"),
+                       dict(userId="5", level="paid", firstName="A"),
+                       dict(userId="5", level="paid", firstName="A")])
+    assert sorted(r.level for r in plays.dim_user(log).collect()) == ["free", "paid"]
+    # Made-up catalog records: two spellings, '' and NULL locations, two durations of one song.
+    songs = spark.createDataFrame([
+        (1, "AR1", None, None, "", "Band", "SO1", "T", 100.0, 0),
+        (1, "AR1", None, None, None, "Band", "SO1", "T", 100.0, 0),
+        (1, "AR1", None, None, None, "Band feat. X", "SO1", "T", 101.0, 0),
+        (1, "AR1", None, None, None, "Band feat. X", "SO1", "T", 101.0, 0)], SONG_COLS)
+    artists = sorted(((r.name, r.location) for r in plays.dim_artist(songs).collect()), key=str)
+    assert artists == sorted([("Band", ""), ("Band", None), ("Band feat. X", None)], key=str)
+    assert sorted(r.duration for r in plays.dim_song(songs).collect()) == [100.0, 101.0]

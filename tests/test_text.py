@@ -52,3 +52,9 @@ def test_brute_force(spark, sf01, spark_fn, py_fn):
     df = conv.unionByName(extra).where("text IS NOT NULL")
     for text, got in df.select("text", spark_fn("text")).collect():
         assert got == py_fn(text)
+
+
+def test_search_text_keeps_a_single_mark_and_inner_spacing(spark):
+    df = spark.createDataFrame([("What  is Techday??",), ("a ?",)], "q string")
+    got = [r[0] for r in df.select(normalize_search_text("q")).collect()]
+    assert got == ["what  is techday?", "a"]
