@@ -33,13 +33,13 @@ from starmart.sources import read_table
 LENGTH = 50
 ANCHOR_BYTES = 20
 GROUP_BYTES = 2 << 20
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 2 << 20
 LOW = np.uint64(0xFFFFFFFF)
 PLACE = np.uint64(0xFFFFFF)
 
-#: What is known of an anchor that is sent: text in its group, start and number of its windows, their place before it.
-ENTRY = np.dtype([("key", "<u4"), ("text", "<u4"), ("start", "<u4"), ("windows", "u1"), ("lead", "u1")])
-SPAN = np.dtype([("text", "<u4"), ("start", "<u4"), ("size", "u1")])
+#: What is known of an anchor that is sent: place in its group and number of its windows, and how far before it they start.
+ENTRY = np.dtype([("key", "<u4"), ("start", "<u4"), ("windows", "u1"), ("lead", "u1")])
+SPAN = np.dtype([("start", "<u4"), ("size", "<u4")])
 
 
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,14 +48,14 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return of, np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def anchors(data: np.ndarray, texts_at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def anchors(data: np.ndarray, prefix: PrefixHash, texts_at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchors of all ``length``-byte windows inside the texts: hash, place, first and last window start, text."""
     width = length - ANCHOR_BYTES + 1
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none.astype(np.uint64), none, none, none, none
     at = np.arange(len(data) - ANCHOR_BYTES + 1)
-    hashes = mix(PrefixHash(data)(at, at + ANCHOR_BYTES))
+    hashes = mix(prefix(at, at + ANCHOR_BYTES))
     # The smallest hash of each window, by doubling the span that is covered;
     # the low bits carry the place, so the leftmost of equal hashes wins.
     best, span = hashes & ~PLACE | at.astype(np.uint64) & PLACE, 1
@@ -144,6 +144,32 @@ def same_ends(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray,
     return out
 
 
+def first_equal(data: np.ndarray, prefix: PrefixHash, entries: np.ndarray, doc: np.ndarray, first: np.ndarray,
+                length: int) -> np.ndarray:
+    """For each entry the one with the same anchor and bytes in the earliest document."""
+    size = entries["windows"].astype(np.int64) + length - 1
+    content = prefix(first, first + size) ^ mix(entries["key"].astype(np.uint64) << np.uint64(16)
+                                                | entries["windows"].astype(np.uint64) << np.uint64(8) | entries["lead"])
+    order = np.lexsort((doc, content))
+    heads = np.flatnonzero(np.insert(content[order[1:]] != content[order[:-1]], 0, True)) if len(order) else order
+    head = np.empty(len(order), np.int64)
+    head[order] = np.repeat(order[heads], np.diff(np.append(heads, len(order))))
+    again = np.flatnonzero(head != np.arange(len(head)))
+    size = np.minimum(size, size[head])[again]
+    head[again] = np.where(same_ends(data, first[again], first[head[again]], size, length), head[again], again)
+    return head
+
+
+def merged(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Ranges as spans, with those that touch joined."""
+    order = np.argsort(start, kind="stable")
+    start, stop = start[order], np.maximum.accumulate(stop[order]) if len(order) else stop
+    heads = np.flatnonzero(np.insert(start[1:] > stop[:-1], 0, True)) if len(order) else order
+    out = np.zeros(len(heads), SPAN)
+    out["start"], out["size"] = start[heads], stop[np.append(heads[1:], len(order))[:len(heads)] - 1] - start[heads]
+    return out
+
+
 def covered_spans(data: np.ndarray, entries: np.ndarray, doc: np.ndarray, first: np.ndarray,
                   length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that an earlier document has, as entry, first window and last window.
@@ -152,15 +178,7 @@ def covered_spans(data: np.ndarray, entries: np.ndarray, doc: np.ndarray, first:
     each begins.  Entries with equal bytes form a class, and one of each is sorted.
     """
     counts = entries["windows"].astype(np.int64)
-    size = counts + length - 1
-    content = PrefixHash(data)(first, first + size) ^ mix(entries["key"].astype(np.uint64) << np.uint64(8) | entries["lead"])
-    order = np.lexsort((doc, content))
-    heads = np.flatnonzero(np.concatenate(([True], content[order[1:]] != content[order[:-1]])))
-    head = np.empty(len(order), np.int64)
-    head[order] = np.repeat(order[heads], np.diff(np.concatenate((heads, [len(order)]))))
-    size = np.minimum(size, size[head])
-    head = np.where(same_ends(data, first, first[head], size, length), head, np.arange(len(head)))
-    chosen, of_class = np.unique(head, return_inverse=True)
+    chosen, of_class = np.unique(first_equal(data, PrefixHash(data), entries, doc, first, length), return_inverse=True)
 
     window_of, step = expand(counts[chosen])
     least = doc[chosen][window_of]
@@ -195,10 +213,10 @@ class Group:
         self.rows, self.doc = rows.take(order), ids.take(order).to_numpy()
         texts = texts.take(order)
         self.data, self.texts_at = utf8(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts)
-        self.length = length
+        self.prefix, self.length = PrefixHash(self.data), length
 
     def anchors(self) -> tuple[np.ndarray, ...]:
-        return anchors(self.data, self.texts_at, self.length)
+        return anchors(self.data, self.prefix, self.texts_at, self.length)
 
 
 def split_by(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -256,18 +274,27 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         local[order[:-1]] |= same
         keep = np.flatnonzero(local | np.isin(known, np.concatenate([np.zeros(0, np.uint64), *shared])))
         out = np.zeros(len(keep), ENTRY)
-        out["key"], out["text"], out["start"] = hashes[keep] & LOW, text[keep], begin[keep]
+        out["key"], out["start"] = hashes[keep] & LOW, begin[keep]
         out["windows"], out["lead"] = end[keep] - begin[keep] + 1, place[keep] - begin[keep]
-        columns = []
-        for b, at in split_by(bucket[keep]):
-            of, step = expand(out["windows"][at].astype(np.int64) + length - 1)
-            columns.append((b, out[at], group.data[out["start"][at][of].astype(np.int64) + step]))
+        doc, bucket, number = group.doc[text[keep]], bucket[keep], left.column("repeat_group")[0].as_py()
+        settled = doc > doc[first_equal(group.data, group.prefix, out, doc, begin[keep], length)]
+        none = np.zeros(0, np.uint8)
+        columns = [(number % buckets, none, none, merged(begin[keep][settled], end[keep][settled] + length))]
+        rest = np.flatnonzero(~settled)
+        for b, at in split_by(bucket[rest]):
+            of, step = expand(out["windows"][rest[at]].astype(np.int64) + length - 1)
+            columns.append((b, doc[rest[at]], out[rest[at]], group.data[begin[keep][rest[at]][of] + step]))
         return pa.table({"bucket": pa.array([c[0] for c in columns], pa.int64()),
-                         "repeat_group": pa.array([left.column("repeat_group")[0].as_py()] * len(columns), pa.int64()),
-                         "docs": binary([group.doc[c[1]["text"]] for c in columns]),
-                         "entries": binary([c[1] for c in columns]), "data": binary([c[2] for c in columns])})
+                         "repeat_group": pa.array([number] * len(columns), pa.int64()),
+                         **{name: binary([c[i] for c in columns]) for i, name in enumerate(names[2:], 1)}})
 
     def spans(rows: pa.Table) -> pa.Table:
+        # Rows without entries hold the spans that were settled in their group.
+        sent = pc.greater(pc.binary_length(rows.column("entries")), 0)
+        settled, rows = rows.filter(pc.invert(sent)), rows.filter(sent)
+        settled = pa.table({"repeat_group": settled.column("repeat_group"), "spans": settled.column("data")})
+        if not len(rows):
+            return settled
         parts = [np.frombuffer(x, ENTRY) for x in rows.column("entries").to_pylist()]
         all_ = np.concatenate(parts)
         doc = np.frombuffer(b"".join(rows.column("docs").to_pylist()), np.int64)
@@ -275,9 +302,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         size = all_["windows"].astype(np.int64) + length - 1
         entry, begin, end = covered_spans(data, all_, doc, np.cumsum(size) - size, length)
         out = np.zeros(len(entry), SPAN)
-        out["text"], out["start"], out["size"] = all_["text"][entry], all_["start"][entry] + begin, end - begin + length
+        out["start"], out["size"] = all_["start"][entry] + begin, end - begin + length
         cuts = np.searchsorted(entry, np.cumsum([len(p) for p in parts])[:-1])
-        return pa.table({"repeat_group": rows.column("repeat_group"), "spans": binary(np.split(out, cuts))})
+        found = pa.table({"repeat_group": rows.column("repeat_group"), "spans": binary(np.split(out, cuts))})
+        return pa.concat_tables([settled, found])
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left):
