@@ -19,15 +19,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     links = (edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    state = None
-    while state != (state := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()):
+    while not only_stars(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-        larger = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-                  .distinct().checkpoint())
-        least = larger.groupBy("a").agg(F.min("b").alias("root"))
-        smaller = larger.join(least, "a")
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).checkpoint()
+        smaller = larger.join(larger.groupBy("a").agg(F.min("b").alias("root")), "a")
         links = (smaller.where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
                  .union(smaller.select("a", "root")).distinct().checkpoint())
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         links.select("b", "b")).distinct()
+
+
+def only_stars(links: DataFrame) -> bool:
+    """Whether every node hangs under one other node at most, and none hangs under a node that hangs itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below + above > 1").isEmpty()

@@ -32,7 +32,7 @@ THRESHOLD = 0.8
 BANDS, ROWS = 30, 5
 TOLERANCE = 1e-5
 STEP = 15
-CHUNK_DOCUMENTS = 1024
+CHUNK_DOCUMENTS = 2048
 
 FACTORS = np.random.default_rng(11).integers(1 << 62, 1 << 63, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
