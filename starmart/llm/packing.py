@@ -16,6 +16,7 @@ from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ SIZES = (256, 512, 1024, 2048)
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 15
 
-CACHED_UNITS = 300_000
+CACHED_UNITS = 1_000_000
 # With no two blanks in a row, the tokenizer always splits before a blank and
 # around a line break, so these units encode alone as they do in the text.
 BLANKS = re.compile(r"\s\s")
@@ -43,31 +44,28 @@ PIECES = ("doc_id {}, start long, length long, ids binary, doc_tokens long, sequ
           "sequence_length long, step_group long")
 
 
-@cache
-def tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a file, loaded once per process; strings of special tokens are plain text."""
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
-    return found
-
-
 class Encoder:
-    """Texts to ids as little-endian bytes; units that come again are encoded once."""
+    """Texts to ids as little-endian bytes; units that come again are encoded once.
+
+    Strings of special tokens count as plain text.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = tokenizer(path)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(x.ids, "<u4").tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        joined, ends = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), [0, *accumulate(4 * len(x) for x in ids)]
+        return [joined[a:b] for a, b in pairwise(ends)]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         whole = [i for i, t in enumerate(texts) if BLANKS.search(t)]
         out = dict(zip(whole, self.encode([texts[i] for i in whole])))
         units = {i: UNITS.findall(t) for i, t in enumerate(texts) if i not in out}
-        new = list(set().union(*units.values()) - self.known.keys())
+        new = [u for u in set().union(*units.values()) if u not in self.known]
         if len(self.known) + len(new) > CACHED_UNITS:
             self.known.clear()
             new = list(set().union(*units.values()))
@@ -76,6 +74,12 @@ class Encoder:
         return [out[i] for i in range(len(texts))]
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder per process, so that later tasks find its units."""
+    return Encoder(path)
+
+
 class Packer:
     """Packs pieces (length, doc, start, ids, doc_tokens) of one partition into full windows."""
 
@@ -139,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sizes: tuple[int, ...]
     are powers of two in ascending order.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder(tokenizer_file), np.asarray([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer_file), np.asarray([end_id], "<u4").tobytes()
         packer, key = Packer(sizes, TaskContext.get().partitionId(), step_tokens), 0
         for rows, texts in text_blocks(batches):
             made = []
