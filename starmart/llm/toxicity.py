@@ -25,7 +25,7 @@ from starmart.sources import read_table
 HASH_BITS = 19
 STEM_BYTES = (4, 6)
 FACTORS = 6
-MAX_SAMPLE_ROWS = 20_000
+MAX_SAMPLE_ROWS = 15_000
 #: Terms in fewer sampled documents, or as common in either class, carry no evidence.
 LEAST_DOCUMENTS = 3
 LEAST_DEVIATION = 4.0
