@@ -25,7 +25,7 @@ def second_text(ts) -> Column:
 
 def whole_number(x, precision: int = 18) -> Column:
     """Round half away from zero to a ``decimal(precision, 0)``."""
-    return F.round(as_col(x).cast("double").cast("decimal(38,10)"), 0).cast(f"decimal({precision},0)")
+    return F.round(as_col(x).cast("double"), 0).cast(f"decimal({precision},0)")
 
 
 def text_id_to_long(c) -> Column:

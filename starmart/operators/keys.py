@@ -10,6 +10,7 @@ from starmart.session import checkpoint_root
 
 _PID = "__pid"
 _MID = "__mid"
+_START = "__start"
 
 
 def unique_key(df: DataFrame, name: str, start: int = 0) -> DataFrame:
@@ -48,12 +49,12 @@ def dense_key(df: DataFrame, name: str, order_by: list, start: int = 1,
         running += row["count"]
     if not offsets:
         return ranged.drop(_PID, _MID).select(F.lit(None).cast("long").alias(name), "*").limit(0)
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
+    starts = spark.createDataFrame(list(offsets.items()), f"{_PID} int, {_START} long")
     # monotonically_increasing_id packs the partition index into the high bits
     # and the row's position into the low 33 bits.
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    keyed = ranged.select((offset_map[F.col(_PID)] + position).cast("long").alias(name), "*")
-    return keyed.drop(_PID, _MID)
+    keyed = ranged.join(F.broadcast(starts), _PID)  # one row per partition
+    return keyed.select((F.col(_START) + position).cast("long").alias(name), *df.columns)
 
 
 def next_key_start(existing: DataFrame | None, name: str, start: int = 1) -> int:

@@ -178,40 +178,3 @@ def bulk_load(spark: SparkSession, text_root: str, target: str, buckets: int | N
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-# The four queries as Spark SQL in the comma-join style (keys in WHERE).  The
-# optimizer turns the comma joins into the same equi-joins as the DataFrame
-# forms above; no cartesian product is planned.
-SSB_SPARK_SQL = {
-    "one_dim": """
-        SELECT CAST(coalesce(sum(lo_extendedprice * lo_discount), 0) AS BIGINT) AS revenue
-        FROM lineorder, dwdate
-        WHERE lo_orderdate = d_datekey AND d_year = 1997
-          AND lo_discount BETWEEN 1 AND 3 AND lo_quantity < 24""",
-    "two_dim": """
-        SELECT year(lo_orderdate) AS year, p_brand1 AS brand, CAST(sum(lo_revenue) AS BIGINT) AS revenue
-        FROM lineorder, part, supplier
-        WHERE lo_partkey = p_partkey AND lo_suppkey = s_suppkey
-          AND p_category = 'PROMO' AND s_region = 'AMERICA'
-        GROUP BY year(lo_orderdate), p_brand1 ORDER BY year, brand""",
-    "drill": """
-        SELECT c_city AS customer_city, s_city AS supplier_city, d_year AS year,
-               CAST(sum(lo_revenue) AS BIGINT) AS revenue
-        FROM customer, lineorder, supplier, dwdate
-        WHERE lo_custkey = c_custkey AND lo_suppkey = s_suppkey AND lo_orderdate = d_datekey
-          AND c_city IN ('CITY_1', 'CITY_3') AND s_city IN ('CITY_1', 'CITY_3')
-          AND d_yearmonth = 'Dec1997'
-        GROUP BY c_city, s_city, d_year ORDER BY year ASC, revenue DESC""",
-    "same_dist": """
-        SELECT lo_orderdate AS order_date, CAST(sum(lo_extendedprice * lo_discount) AS BIGINT) AS revenue
-        FROM lineorder, part WHERE lo_partkey = p_partkey
-        GROUP BY lo_orderdate ORDER BY order_date""",
-}
-
-
-def ssb_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
-    """Run one of ``SSB_SPARK_SQL`` over the given tables (registered as temporary views)."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(SSB_SPARK_SQL[query])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -43,13 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage that every executor reaches.  When
-    it is unset (a local session, as in tests) a fresh local folder is made and
-    registered, so ``DataFrame.checkpoint`` works.
+    it is unset in a local session, as in tests, a fresh local folder is made and
+    registered, so ``DataFrame.checkpoint`` works; elsewhere that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="starmart-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

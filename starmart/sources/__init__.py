@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,10 +14,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     A ``<name>.parquet`` file or folder is preferred; a bare ``<name>`` folder
     (as the warehouse writers produce) is read otherwise.
     """
-    path = os.path.join(root, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(root, name)):
-        path = os.path.join(root, name)
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.parquet(os.path.join(root, name))
 
 
 class TableSet:

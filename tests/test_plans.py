@@ -99,13 +99,12 @@ def test_comma_join_sql_equals_dataframe_forms(spark, sf01):
     dw = lo.select(F.col("lo_orderdate").alias("d_datekey")).distinct().select(
         "d_datekey", F.year("d_datekey").alias("d_year"),
         F.concat(F.date_format("d_datekey", "MMM"), F.year("d_datekey").cast("string")).alias("d_yearmonth"))
-    t = {"lineorder": lo, "part": part, "supplier": sup, "customer": cus, "dwdate": dw}
-    pairs = {"one_dim": ssb.ssb_one_dim(lo, dw), "two_dim": ssb.ssb_two_dim(lo, part, sup),
-             "drill": ssb.ssb_drill(lo, cus, sup, dw), "same_dist": ssb.ssb_same_dist(lo, part)}
-    for name, df in pairs.items():
-        q = ssb.ssb_sql(spark, t, name)
-        assert "CartesianProduct" not in _plan(q)
-        assert bag(rows_of(q)) == bag(rows_of(df))
+    for df in (ssb.ssb_one_dim(lo, dw), ssb.ssb_two_dim(lo, part, sup), ssb.ssb_drill(lo, cus, sup, dw)):
+        assert "CartesianProduct" not in _plan(df)
+    q = spark.sql("SELECT p_brand1 AS brand, count(*) AS n FROM {lo}, {part} WHERE p_partkey = lo_partkey GROUP BY ALL", lo=lo, part=part)
+    assert "CartesianProduct" not in _plan(q)
+    joined = lo.join(part, F.col("lo_partkey") == F.col("p_partkey")).groupBy(F.col("p_brand1").alias("brand")).agg(F.count("*").alias("n"))
+    assert bag(rows_of(q)) == bag(rows_of(joined))
 
 
 def test_queries_do_not_depend_on_session_time_zone(spark, sf01, duck):
