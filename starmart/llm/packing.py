@@ -16,10 +16,11 @@ from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,9 @@ STEP_TOKENS = 1 << 15
 
 CACHED_UNITS = 1_000_000
 # With no two blanks in a row, the tokenizer always splits before a blank and
-# around a line break, so these units encode alone as they do in the text.
+# before a line break, so the units between them encode alone as in the text.
 BLANKS = re.compile(r"\s\s")
-UNITS = re.compile(r" ?[^ \n]+|[ \n]")
+JOINED_UNITS = 1000
 
 PIECES = ("doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long, step_group long")
@@ -54,24 +55,46 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        tokens = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(tokens.values()) + 1, bool)  # ids of tokens that begin with a blank
+        self.begins[[i for token, i in tokens.items() if token[0] == "\u0120"]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        joined, ends = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), [0, *accumulate(4 * len(x) for x in ids)]
-        return [joined[a:b] for a, b in pairwise(ends)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        whole = [i for i, t in enumerate(texts) if BLANKS.search(t)]
-        out = dict(zip(whole, self.encode([texts[i] for i in whole])))
-        units = {i: UNITS.findall(t) for i, t in enumerate(texts) if i not in out}
-        new = [u for u in set().union(*units.values()) if u not in self.known]
+        return [np.asarray(x, "<u4").tobytes() for x in ids]
+
+    def learn(self, units: list[str]) -> None:
+        """Encode new units: those after a blank many at a time, cut where a token begins with a blank."""
+        plain = [u for u in units if u and u[0] != "\n" and not u[-1].isspace()]
+        for i in range(0, len(plain), JOINED_UNITS):
+            some = plain[i:i + JOINED_UNITS]
+            ids, = self.encode([" " + " ".join(some)])
+            cuts = 4 * np.flatnonzero(self.begins[np.frombuffer(ids, "<u4")])
+            self.known.update(zip(some, (ids[a:b] for a, b in pairwise([*cuts.tolist(), len(ids)])), strict=True))
+        rest = [u for u in units if u not in self.known]
+        # Two line breaks mark the start of a text, which no blank precedes.
+        alone = [u[2:] if u.startswith("\n\n") else u if u.startswith("\n") else " " + u for u in rest]
+        self.known.update(zip(rest, self.encode(alone)))
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        whole = {i: t for i, t in enumerate(texts.to_pylist()) if BLANKS.search(t)}
+        if whole:
+            texts = pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts)
+        marked = pc.binary_join_element_wise("\n\n", pc.replace_substring(texts, "\n", " \n"), "")
+        parts = pc.split_pattern(marked, " ")
+        found = parts.flatten().dictionary_encode()
+        units = found.dictionary.to_pylist()
+        new = [u for u in units if u not in self.known]
         if len(self.known) + len(new) > CACHED_UNITS:
             self.known.clear()
-            new = list(set().union(*units.values()))
-        self.known.update(zip(new, self.encode(new)))
-        out.update((i, b"".join(map(self.known.__getitem__, u))) for i, u in units.items())
-        return [out[i] for i in range(len(texts))]
+            new = units
+        self.learn(new)
+        ids = pa.array(map(self.known.__getitem__, units), pa.binary(), size=len(units)).take(found.indices)
+        out = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids), b"").to_pylist()
+        for i, encoded in zip(whole, self.encode(list(whole.values()))):
+            out[i] = encoded
+        return out
 
 
 @cache
@@ -147,7 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sizes: tuple[int, ...]
         packer, key = Packer(sizes, TaskContext.get().partitionId(), step_tokens), 0
         for rows, texts in text_blocks(batches):
             made = []
-            for doc, ids in zip(rows.column("doc_id").to_pylist(), encode(texts.to_pylist())):
+            for doc, ids in zip(rows.column("doc_id").to_pylist(), encode(texts)):
                 made += packer.add(doc, np.frombuffer(ids + end, "<u4"), key)
                 key += 1
             if packer.tokens > POOL_TOKENS:
