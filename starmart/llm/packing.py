@@ -35,7 +35,7 @@ SIZES = (256, 512, 1024, 2048)
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 15
 
-CACHED_UNITS = 1_000_000
+BLOCK_BYTES = 16 << 20
 # With no two blanks in a row, the tokenizer always splits before a blank and
 # before a line break, so the units between them encode alone as in the text.
 BLANKS = re.compile(r"\s\s")
@@ -46,7 +46,7 @@ PIECES = ("doc_id {}, start long, length long, ids binary, doc_tokens long, sequ
 
 
 class Encoder:
-    """Texts to ids as little-endian bytes; units that come again are encoded once.
+    """Texts to ids as little-endian bytes; a unit that a block of texts repeats is encoded once.
 
     Strings of special tokens count as plain text.
     """
@@ -58,24 +58,27 @@ class Encoder:
         tokens = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(tokens.values()) + 1, bool)  # ids of tokens that begin with a blank
         self.begins[[i for token, i in tokens.items() if token[0] == "\u0120"]] = True
-        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return [np.asarray(x, "<u4").tobytes() for x in ids]
 
-    def learn(self, units: list[str]) -> None:
-        """Encode new units: those after a blank many at a time, cut where a token begins with a blank."""
-        plain = [u for u in units if u and u[0] != "\n" and not u[-1].isspace()]
-        for i in range(0, len(plain), JOINED_UNITS):
-            some = plain[i:i + JOINED_UNITS]
-            ids, = self.encode([" " + " ".join(some)])
-            cuts = 4 * np.flatnonzero(self.begins[np.frombuffer(ids, "<u4")])
-            self.known.update(zip(some, (ids[a:b] for a, b in pairwise([*cuts.tolist(), len(ids)])), strict=True))
-        rest = [u for u in units if u not in self.known]
+    def encode_units(self, units: pa.Array) -> pa.Array:
+        """Units that follow a blank go many at a time and are cut where a token begins with a blank."""
+        after_blank = pc.and_(pc.and_(pc.not_equal(units, ""), pc.invert(pc.starts_with(units, "\n"))),
+                              pc.equal(pc.utf8_rtrim_whitespace(units), units))
+        plain, others = units.filter(after_blank).to_pylist(), units.filter(pc.invert(after_blank)).to_pylist()
+        joined = b"".join(self.encode([" " + " ".join(plain[i:i + JOINED_UNITS])
+                                       for i in range(0, len(plain), JOINED_UNITS)]))
+        cuts = 4 * np.append(np.flatnonzero(self.begins[np.frombuffer(joined, "<u4")]), len(joined) // 4)
+        if len(cuts) != len(plain) + 1:
+            raise ValueError("the tokenizer does not split before every blank")
+        ids = pa.Array.from_buffers(pa.binary(), len(plain), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(joined)])
         # Two line breaks mark the start of a text, which no blank precedes.
-        alone = [u[2:] if u.startswith("\n\n") else u if u.startswith("\n") else " " + u for u in rest]
-        self.known.update(zip(rest, self.encode(alone)))
+        alone = [u[2:] if u.startswith("\n\n") else u if u.startswith("\n") else " " + u for u in others]
+        mask = after_blank.to_numpy(zero_copy_only=False)
+        place = np.where(mask, np.cumsum(mask) - 1, len(plain) + np.cumsum(~mask) - 1)
+        return pa.concat_arrays([ids, pa.array(self.encode(alone), pa.binary())]).take(pa.array(place))
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         whole = {i: t for i, t in enumerate(texts.to_pylist()) if BLANKS.search(t)}
@@ -83,14 +86,8 @@ class Encoder:
             texts = pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts)
         marked = pc.binary_join_element_wise("\n\n", pc.replace_substring(texts, "\n", " \n"), "")
         parts = pc.split_pattern(marked, " ")
-        found = parts.flatten().dictionary_encode()
-        units = found.dictionary.to_pylist()
-        new = [u for u in units if u not in self.known]
-        if len(self.known) + len(new) > CACHED_UNITS:
-            self.known.clear()
-            new = units
-        self.learn(new)
-        ids = pa.array(map(self.known.__getitem__, units), pa.binary(), size=len(units)).take(found.indices)
+        units = parts.flatten().dictionary_encode()
+        ids = self.encode_units(units.dictionary).take(units.indices)
         out = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids), b"").to_pylist()
         for i, encoded in zip(whole, self.encode(list(whole.values()))):
             out[i] = encoded
@@ -99,7 +96,7 @@ class Encoder:
 
 @cache
 def encoder(path: str) -> Encoder:
-    """One encoder per process, so that later tasks find its units."""
+    """One encoder per process, as reading its file takes a while."""
     return Encoder(path)
 
 
@@ -168,7 +165,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sizes: tuple[int, ...]
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_file), np.asarray([end_id], "<u4").tobytes()
         packer, key = Packer(sizes, TaskContext.get().partitionId(), step_tokens), 0
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, block_bytes=BLOCK_BYTES):
             made = []
             for doc, ids in zip(rows.column("doc_id").to_pylist(), encode(texts)):
                 made += packer.add(doc, np.frombuffer(ids + end, "<u4"), key)
