@@ -1,31 +1,13 @@
-"""Physical layout: replicated (broadcast) dimensions, co-located and sorted storage."""
+"""Physical layout: co-located and sorted storage.
+
+Small dimensions need no layout of their own: the planner copies a join side to
+every executor when its size is under ``spark.sql.autoBroadcastJoinThreshold``,
+and adaptive execution does so once a shuffled side measures that small.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A dimension is copied to every executor only when it holds at most this many
-# rows.  Beyond it the join falls back to a shuffle join, which adaptive
-# execution may still turn into a broadcast from the measured shuffle size.
-REPLICATE_MAX_ROWS = 2_000_000
-
-
-def replicated(dim: DataFrame, max_rows: int = REPLICATE_MAX_ROWS,
-               bound_by: DataFrame | None = None) -> DataFrame:
-    """Hint ``dim`` for broadcast when a bounded count proves it small.
-
-    ``bound_by`` is a table whose row count bounds ``dim``'s (for instance the
-    raw catalogue a dimension is derived from with one row per entry); it is
-    counted instead of ``dim``, which avoids computing ``dim`` twice.  The
-    check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    table turns out to be large; a large table is returned unhinted and the
-    join falls back to a shuffle join.
-    """
-    probe = dim if bound_by is None else bound_by
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
 
 
 def partitions_for(df: DataFrame) -> int:

@@ -1,12 +1,8 @@
 """Joins that stay balanced when a few keys hold a large share of one side.
 
-A sort-merge join sends every row of a key to one task, so a key holding a
-third of the rows makes one task do a third of the work.  ``split_hot_join``
-finds such keys from a sample of the large side, joins the rows of those
-keys to the matching rows of the other side with a broadcast (no shuffle,
-spread over every task that reads them), and joins the remaining rows with an
-ordinary shuffle join.  Which keys count as hot only changes the physical
-strategy; the result is the same bag of rows as a plain join.
+Adaptive execution splits such keys in batch joins.  A streaming join has no
+adaptive plan, so ``salted_join`` spreads every key over a fixed number of
+tasks instead.
 """
 
 from __future__ import annotations
@@ -14,53 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HOT = "__hot_key"
 
+def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", salt: int = 8) -> DataFrame:
+    """``left.join(right, keys, how)`` with the rows of each key dealt to ``salt`` tasks.
 
-def hot_keys(df: DataFrame, keys: list[str], sample_fraction: float = 0.01,
-             min_share: float = 0.005, min_sampled: int = 20, max_keys: int = 1000,
-             seed: int = 7) -> list[tuple]:
-    """Keys holding at least ``min_share`` of a row sample (at most ``max_keys`` of them).
-
-    Only the sampled key counts are aggregated; at most ``max_keys`` rows
-    reach the Spark driver.
-    """
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    sample = df.select(*keys).where(present).sample(False, sample_fraction, seed)
-    counts = sample.groupBy(*keys).count()
-    total = sample.count()
-    if total == 0:
-        return []
-    floor = max(min_sampled, int(min_share * total))
-    rows = counts.where(F.col("count") >= floor).orderBy(F.desc("count")).limit(max_keys).collect()
-    return [tuple(r[k] for k in keys) for r in rows]
-
-
-def split_hot_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-                   hot: list[tuple] | None = None, max_right_rows: int = 1_000_000,
-                   **detect) -> DataFrame:
-    """``left.join(right, keys, how)`` with hot keys of ``left`` joined by broadcast.
-
-    ``how`` is 'inner' or 'left'.  The rows of ``right`` that match a hot key
-    are broadcast only when a bounded count shows at most ``max_right_rows``
-    of them; otherwise the plain shuffle join is used (adaptive skew-join
-    splitting still applies to it).
+    ``how`` is 'inner' or 'left'.  ``right`` is repeated ``salt`` times, so it is
+    the smaller side.  A row's share depends on its values only, so a task that
+    runs again deals it alike.
     """
     if how not in ("inner", "left"):
-        raise ValueError("split_hot_join supports inner and left joins")
-    hot = hot_keys(left, keys, **detect) if hot is None else hot
-    if not hot:
-        return left.join(right, keys, how)
-    spark = left.sparkSession
-    hot_df = spark.createDataFrame(hot, left.select(*keys).schema)
-    right_hot = right.join(F.broadcast(hot_df), keys, "left_semi")
-    if right_hot.limit(max_right_rows + 1).count() > max_right_rows:
-        return left.join(right, keys, how)
-    tagged = left.join(F.broadcast(hot_df.withColumn(_HOT, F.lit(True))), keys, "left")
-    hot_rows = tagged.where(F.col(_HOT)).drop(_HOT)
-    cold_rows = tagged.where(F.col(_HOT).isNull()).drop(_HOT)
-    hot_part = hot_rows.join(F.broadcast(right_hot), keys, how)
-    cold_part = cold_rows.join(right, keys, how)
-    return hot_part.unionByName(cold_part)
+        raise ValueError("salted_join supports inner and left joins")
+    dealt = left.withColumn("__salt", F.pmod(F.xxhash64(*left.columns), F.lit(salt)))
+    copies = right.withColumn("__salt", F.explode(F.array(*[F.lit(i).cast("long") for i in range(salt)])))
+    return dealt.join(copies, [*keys, "__salt"], how).drop("__salt")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import latest_per_key
-from starmart.operators.skew import split_hot_join
 from starmart.sources import read_table
 from starmart.sources.lake import CUSTOMER_COLUMNS, lake_accel_landing, lake_customer_read
 
@@ -23,9 +22,13 @@ CUSTOMER_NAMES = [name for name, _, _ in CUSTOMER_COLUMNS]
 
 
 def customer_trusted(customers: DataFrame) -> DataFrame:
-    """One row per email: the latest record, kept only if it consents to research use."""
+    """One row per email: the latest record, kept only if it consents to research use.
+
+    Of records with the same update time, the one in the later file and line
+    counts, where ``customers`` has the columns src_file and line_no.
+    """
     rows = customers.where(F.col("email").isNotNull())
-    latest = latest_per_key(rows, ["email"], ["lastUpdateFate"],
+    latest = latest_per_key(rows, ["email"], ["lastUpdateFate", *[c for c in ("src_file", "line_no") if c in customers.columns]],
                             [c for c in CUSTOMER_NAMES if c != "email"])
     return latest.where(F.col("shareWithResearchAsOfDate").isNotNull()).select(*CUSTOMER_NAMES)
 
@@ -33,17 +36,17 @@ def customer_trusted(customers: DataFrame) -> DataFrame:
 def accel_trusted(readings: DataFrame, trusted: DataFrame) -> DataFrame:
     """Readings of trusted customers taken at or after their research consent date.
 
-    A customer with many readings is a hot key of the join; such keys are
-    joined by broadcast of their single customer row (``split_hot_join``).
+    A customer with many readings is a hot key of the join, which adaptive
+    execution splits.
     """
     consent = trusted.select(F.col("email").alias("user"), "shareWithResearchAsOfDate")
-    joined = split_hot_join(readings.where(F.col("user").isNotNull()), consent, ["user"], "inner")
+    joined = readings.join(consent, "user")
     return joined.where(F.col("timeStamp") >= F.col("shareWithResearchAsOfDate")) \
         .select("user", "timeStamp", "x", "y", "z")
 
 
 def run_customer_trusted(spark: SparkSession, root: str) -> DataFrame:
-    return customer_trusted(lake_customer_read(read_table(spark, root, "lake_customers"), "PERMISSIVE"))
+    return customer_trusted(lake_customer_read(read_table(spark, root, "lake_customers"), "PERMISSIVE", place=True))
 
 
 def run_accel_trusted(spark: SparkSession, root: str) -> DataFrame:

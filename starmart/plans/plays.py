@@ -9,9 +9,8 @@ Two variants are supported, as the warehouse has been run both ways:
 
 Scale notes.  The event log is by far the largest input and the catalog is a
 few percent of it, so the play-catalog match is a shuffle join on the text
-keys.  Hit songs that every user plays would load one task each; their plays
-are found from a sample and joined to their few catalog rows by broadcast,
-and only the other plays are shuffled (``operators.skew``).  Dimensions are
+keys.  Hit songs that every user plays would load one task each; adaptive
+execution splits them in batch runs, and ``salt`` does in streams.  Dimensions are
 ``distinct``/``groupBy`` aggregations with partial aggregation before the
 shuffle, so the heaviest listener (a tenth of all rows) is combined map-side
 rather than sent whole to one task.  Nothing here needs a window over the log.
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_of_week_sunday0, epoch_ms_to_second, epoch_ms_to_timestamp
 from starmart.functions.keys import hash_key, second_text, text_id_to_long, whole_number
 from starmart.operators.keys import latest_per_key, unique_key
-from starmart.operators.skew import split_hot_join
+from starmart.operators.skew import salted_join
 from starmart.sources import read_table
 from starmart.sources.events import EVENT_SCHEMA
 
@@ -138,12 +137,8 @@ def stage_song_catalog(songs: DataFrame) -> DataFrame:
 # Facts
 # --------------------------------------------------------------------------
 
-def fact_plays_matched(log: DataFrame, songs: DataFrame, split_hot: bool = True) -> DataFrame:
-    """Variant A: distinct plays matching a catalog song on title and artist name.
-
-    ``split_hot`` joins the plays of hit songs by broadcast (see
-    ``operators.skew``); it samples the log first, so it is for batch input.
-    """
+def fact_plays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """Variant A: distinct plays matching a catalog song on title and artist name."""
     plays = _plays(log).where(_has_user()).select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         F.col("userId").cast("long").alias("user_id"),
@@ -152,18 +147,18 @@ def fact_plays_matched(log: DataFrame, songs: DataFrame, split_hot: bool = True)
     cat = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                        "song_id", "artist_id").distinct()
     keys = ["song", "artist"]
-    joined = split_hot_join(plays, cat, keys, "inner") if split_hot else plays.join(cat, keys, "inner")
+    joined = plays.join(cat, keys, "inner")
     matched = (joined
                .select("start_time", "user_id", "song_id", "artist_id", "session_id",
                        "location", "user_agent").distinct())
     return unique_key(matched, "song_play_id")
 
 
-def fact_plays_all(log: DataFrame, songs: DataFrame, split_hot: bool = True) -> DataFrame:
+def fact_plays_all(log: DataFrame, songs: DataFrame, salt: int = 1) -> DataFrame:
     """Variant B: every play, left-matched on title, artist and whole-second length.
 
-    ``split_hot`` joins the plays of hit songs by broadcast (see
-    ``operators.skew``); it samples the log first, so it is for batch input.
+    ``salt`` deals the plays of each song to that many tasks (see
+    ``operators.skew``), for streams, where no adaptive execution splits them.
     """
     plays = _plays(log).select(
         epoch_ms_to_second("ts").alias("start_time"), "userId", "level", "sessionId",
@@ -171,7 +166,7 @@ def fact_plays_all(log: DataFrame, songs: DataFrame, split_hot: bool = True) ->
     cat = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                        F.round("duration", 0).alias("__len"), "song_id", "artist_id")
     keys = ["song", "artist", "__len"]
-    joined = split_hot_join(plays, cat, keys, "left") if split_hot else plays.join(cat, keys, "left")
+    joined = salted_join(plays, cat, keys, "left", salt) if salt > 1 else plays.join(cat, keys, "left")
     return joined.select(
         hash_key(F.col("sessionId"), second_text("start_time")).alias("play_id"),
         "start_time", text_id_to_long("userId").alias("user_id"), "level", "song_id",

@@ -8,11 +8,8 @@ tables directly (more joins), and the OLAP functions slice, dice, roll up,
 drill down and cube the star.
 
 Scale notes.  payment and rental grow with the business; inventory, film,
-film_language and store are small catalogues: joins to them (and to
-the movie and store dimensions, one row per film or store) are hinted for
-broadcast only after a bounded count of the catalogue (``replicated``).  Other
-joins are left to the planner, which broadcasts a side whose estimated size is
-under ``spark.sql.autoBroadcastJoinThreshold``, and to adaptive execution,
+film_language and store are small catalogues.  Joins are left to the planner,
+which broadcasts a side whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and to adaptive execution,
 which converts a join once a shuffled side measures small; beyond both checks
 the join stays a sort-merge join.  Aggregations that end at a coarse grain
 first aggregate the fact at the grain of the one large dimension they still
@@ -29,7 +26,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, date_parts, is_weekend, load_date
 from starmart.operators.keys import dense_key, unique_key
-from starmart.operators.layout import replicated
 from starmart.sources import TableSet
 
 MONEY = "decimal(18,2)"
@@ -122,7 +118,7 @@ def dim_store(store: DataFrame, address: DataFrame, as_of=None) -> DataFrame:
 def matched_payments(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Payments matched through their rental to an inventory copy (inner matches)."""
     r = rental.select("rental_id", "inventory_id", F.col("customer_id").alias("renter_id"))
-    inv = replicated(inventory.select("inventory_id", "film_id", "store_id"))
+    inv = inventory.select("inventory_id", "film_id", "store_id")
     return (payment.where(F.col("rental_id").isNotNull())
             .join(r, "rental_id", "inner")
             .join(inv, "inventory_id", "inner"))
@@ -167,17 +163,14 @@ def surrogate_keys(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
 def build_star(src: RentalExport, as_of=None) -> SalesStar:
     """The sales star, lazily: four dimensions and the fact.
 
-    The movie and store dimensions hold at most one row per film and per
-    store (their lookups join on unique keys), so they are marked for
-    broadcast when the film and store catalogues count under the bound.  The
-    date and customer dimensions grow with the data and are left to the
-    planner's and adaptive execution's size checks.
+    How each dimension is joined is left to the planner's and adaptive
+    execution's size checks.
     """
     return SalesStar(fact=fact_sales(src.payment, src.rental, src.inventory),
                      dim_date=dim_date(src.payment),
                      dim_customer=dim_customer(src.renter, src.address, as_of),
-                     dim_movie=replicated(dim_movie(src.film, src.film_language), bound_by=src.film),
-                     dim_store=replicated(dim_store(src.store, src.address, as_of), bound_by=src.store))
+                     dim_movie=dim_movie(src.film, src.film_language),
+                     dim_store=dim_store(src.store, src.address, as_of))
 
 
 # --------------------------------------------------------------------------

@@ -203,17 +203,6 @@ def run_olap_slice(spark: SparkSession, root: str) -> DataFrame:
     return olap_slice(_star(spark, root))
 
 
-def run_olap_dice(spark: SparkSession, root: str, cities: list[str] | None = None,
-                  ratings=("PG-13", "PG"), days=(1, 15, 30)) -> DataFrame:
-    """Dice; without a city list, the cities of the three lowest renter ids are used."""
-    star = _star(spark, root)
-    if cities is None:
-        rows = (star.dim_customer.where("city IS NOT NULL").orderBy("customer_key")
-                .select("city").limit(3).collect())
-        cities = sorted({r["city"] for r in rows})
-    return olap_dice(star, list(ratings), cities, list(days))
-
-
 def run_olap_roll_up(spark: SparkSession, root: str) -> DataFrame:
     return olap_roll_up(_star(spark, root))
 

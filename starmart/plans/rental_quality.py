@@ -13,6 +13,7 @@ from starmart.plans.rental import RentalExport, SalesStar, build_star, revenue_3
 from starmart.session import scratch_path
 from starmart.sources import TableSet
 from starmart.sources.files import export_tables, restore_tables
+from starmart.sources.tables import stage_replace
 
 # Input tables checked after a load.
 LOADED_TABLES = ["play_log", "song_catalog", "payment", "rental", "inventory", "film",
@@ -25,7 +26,7 @@ def build_rental_star(spark: SparkSession, source: str, target: str, as_of=None
                       ) -> tuple[SalesStar, DataFrame]:
     """Write the four dimensions, then the fact, replacing earlier contents.
 
-    Returns the stored star and a report of fact keys without a dimension row
+    Returns the stored star and a stored report of fact keys without a dimension row
     (one row per fact column; orphans should be 0).
     """
     star = build_star(RentalExport.load(spark, source), as_of)
@@ -45,7 +46,7 @@ def build_rental_star(spark: SparkSession, source: str, target: str, as_of=None
         ("fact_sales.movie_key", fact, "movie_key", out.dim_movie, "movie_key"),
         ("fact_sales.store_key", fact, "store_key", out.dim_store, "store_key"),
     ])
-    return out, report
+    return out, stage_replace(report, os.path.join(target, "orphan_report"))
 
 
 def warehouse_snapshot(spark: SparkSession, star: SalesStar, snapshot: str, restore_to: str) -> DataFrame:

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.layout import replicated
 
 
 def big_spenders(transactions: DataFrame, customers: DataFrame, stores: DataFrame,
@@ -18,7 +17,7 @@ def big_spenders(transactions: DataFrame, customers: DataFrame, stores: DataFram
     or whose store has no state give no row.
     """
     big = transactions.where(F.col("spent") > F.lit(threshold)).select("customer_id", "store_id")
-    st = replicated(stores.select("store_id", "state"))
+    st = stores.select("store_id", "state")
     return (big.join(st, "store_id")
             .join(customers.select("customer_id", "name", "rewards"), "customer_id")
             .join(items.select("customer_id", "item_name"), "customer_id")

@@ -8,19 +8,19 @@ Layouts.  The default layout stores each table as loaded.  The tuned layout
 co-locates ``lineorder`` and ``part`` on the part key (bucketing: equal
 buckets on both sides let the join run without an exchange), orders
 ``lineorder`` by order date inside each bucket (row-group statistics skip
-dates a filter excludes), and replicates the small dimensions, which Spark
-expresses as a broadcast at join time after a size check.
+dates a filter excludes).  The planner broadcasts the dimensions that are small.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.layout import default_buckets, ensure_database, replicated, save_bucketed
+from starmart.operators.layout import default_buckets, ensure_database, save_bucketed
 from starmart.sources.files import load_delimited
 
 # Declared column types of the five tables, in file order.
@@ -68,8 +68,10 @@ SSB_TABLES = ["lineorder", "part", "supplier", "customer", "dwdate"]
 def ssb_one_dim(lineorder: DataFrame, dwdate: DataFrame, year: int = 1997,
                 discount=(1, 3), max_quantity: float = 24) -> DataFrame:
     """Sum of price * discount for one year's small-quantity, low-discount lines."""
-    d = replicated(dwdate.where(F.col("d_year") == year).select("d_datekey"))
-    lo = lineorder.where(F.col("lo_discount").between(*discount) & (F.col("lo_quantity") < max_quantity))
+    d = dwdate.where(F.col("d_year") == year).select("d_datekey")
+    # The year's dates also filter the fact itself, so that its scan can skip others.
+    lo = lineorder.where(F.col("lo_discount").between(*discount) & (F.col("lo_quantity") < max_quantity)
+                         & F.col("lo_orderdate").between(date(year, 1, 1), date(year, 12, 31)))
     j = lo.join(d, lo["lo_orderdate"] == d["d_datekey"])
     return j.agg(F.coalesce(F.sum(F.col("lo_extendedprice") * F.col("lo_discount")), F.lit(0))
                   .cast("long").alias("revenue")).select("revenue")
@@ -83,7 +85,7 @@ def ssb_two_dim(lineorder: DataFrame, part: DataFrame, supplier: DataFrame,
     still counts (under a NULL year) instead of being lost in a date join.
     """
     p = part.where(F.col("p_category") == category).select("p_partkey", "p_brand1")
-    s = replicated(supplier.where(F.col("s_region") == region).select("s_suppkey"))
+    s = supplier.where(F.col("s_region") == region).select("s_suppkey")
     j = (lineorder.join(s, lineorder["lo_suppkey"] == s["s_suppkey"])
          .join(p, lineorder["lo_partkey"] == p["p_partkey"]))
     out = j.groupBy(F.year("lo_orderdate").alias("year"), F.col("p_brand1").alias("brand")) \
@@ -95,11 +97,14 @@ def ssb_drill(lineorder: DataFrame, customer: DataFrame, supplier: DataFrame, dw
               cities=("CITY_1", "CITY_3"), yearmonth: str = "Dec1997") -> DataFrame:
     """Revenue by customer city, supplier city and year for two cities in one month."""
     c = customer.where(F.col("c_city").isin(list(cities))).select("c_custkey", "c_city")
-    s = replicated(supplier.where(F.col("s_city").isin(list(cities))).select("s_suppkey", "s_city"))
-    d = replicated(dwdate.where(F.col("d_yearmonth") == yearmonth).select("d_datekey", "d_year"))
-    j = (lineorder.join(d, lineorder["lo_orderdate"] == d["d_datekey"])
-         .join(s, lineorder["lo_suppkey"] == s["s_suppkey"])
-         .join(c, lineorder["lo_custkey"] == c["c_custkey"]))
+    s = supplier.where(F.col("s_city").isin(list(cities))).select("s_suppkey", "s_city")
+    d = dwdate.where(F.col("d_yearmonth") == yearmonth).select("d_datekey", "d_year")
+    first = datetime.strptime(yearmonth, "%b%Y").date()
+    after = (first + timedelta(days=31)).replace(day=1)
+    lo = lineorder.where((F.col("lo_orderdate") >= first) & (F.col("lo_orderdate") < after))
+    j = (lo.join(d, lo["lo_orderdate"] == d["d_datekey"])
+         .join(s, lo["lo_suppkey"] == s["s_suppkey"])
+         .join(c, lo["lo_custkey"] == c["c_custkey"]))
     out = j.groupBy(F.col("c_city").alias("customer_city"), F.col("s_city").alias("supplier_city"),
                     F.col("d_year").alias("year")).agg(F.sum("lo_revenue").cast("long").alias("revenue"))
     return out.orderBy(F.asc("year"), F.desc("revenue"), "customer_city", "supplier_city")
@@ -122,8 +127,7 @@ def tuned_layout(spark: SparkSession, tables: dict[str, DataFrame], db: str, roo
     """Store the tables in the tuned layout inside namespace ``db``.
 
     lineorder: bucketed on part key, sorted by order date; part: bucketed and
-    sorted on its key; the other dimensions: sorted on their key, replicated
-    (broadcast) by the queries.
+    sorted on its key; the other dimensions: sorted on their key.
     """
     ensure_database(spark, db)
     out = {}

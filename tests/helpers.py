@@ -13,6 +13,7 @@ def norm(v):
         return v.normalize()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v
@@ -23,7 +24,10 @@ def rows_of(df):
 
 
 def bag(rows):
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
     return sorted(rows, key=key)
 
 

@@ -3,6 +3,8 @@ pushed-down filters and pruned columns."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +121,22 @@ def test_queries_do_not_depend_on_session_time_zone(spark, sf01, duck):
             same_bag(run(spark, sf01), duck, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_date_filters_reach_the_stored_fact(spark, tmp_dir):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in ssb.SSB_SCHEMAS.items()}
+    tables["lineorder"].write.parquet(f"{tmp_dir}/lineorder")
+    fact = spark.read.parquet(f"{tmp_dir}/lineorder")
+    for df in (ssb.ssb_one_dim(fact, tables["dwdate"]),
+               ssb.ssb_drill(fact, tables["customer"], tables["supplier"], tables["dwdate"])):
+        assert re.search(r"lo_orderdate#\d+ >= 1997-\d\d-01", _plan(df))
+
+
+def test_building_a_query_starts_no_job(spark, sf01):
+    star = rental.RentalExport.load(spark, sf01)
+    log, songs = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("play_log", "song_catalog"))
+    spark.sparkContext.setJobGroup("building", "plans only")
+    rental.revenue_star(rental.build_star(star))
+    plays.fact_plays_all(log, songs)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext._jsc.clearJobGroup()

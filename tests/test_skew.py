@@ -1,11 +1,11 @@
-"""Hot-key split joins give exactly the rows of a plain join."""
+"""Salted joins give exactly the rows of a plain join."""
 
 from __future__ import annotations
 
 import pytest
 
 from helpers import bag, rows_of
-from starmart.operators.skew import hot_keys, split_hot_join
+from starmart.operators.skew import salted_join
 
 
 @pytest.fixture()
@@ -18,22 +18,13 @@ def sides(spark):
             spark.createDataFrame(right, "k string, w string"))
 
 
-def test_detects_the_hot_key(sides):
-    left, _ = sides
-    assert hot_keys(left, ["k"], sample_fraction=0.5) == [("hot",)]
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_same_rows_as_plain_join(sides, how):
+@pytest.mark.parametrize("salt", [1, 5])
+def test_same_rows_as_plain_join(sides, how, salt):
     left, right = sides
-    plain = left.join(right, ["k"], how)
-    split = split_hot_join(left, right, ["k"], how, sample_fraction=0.5)
-    assert bag(rows_of(split)) == bag(rows_of(plain))
-    forced = split_hot_join(left, right, ["k"], how, hot=[("hot",), ("k2",), ("absent",)])
-    assert bag(rows_of(forced)) == bag(rows_of(plain))
+    assert bag(rows_of(salted_join(left, right, ["k"], how, salt))) == bag(rows_of(left.join(right, ["k"], how)))
 
 
-def test_falls_back_when_hot_matches_are_many(sides):
-    left, right = sides
-    out = split_hot_join(left, right, ["k"], "inner", hot=[("hot",)], max_right_rows=1)
-    assert out.count() == left.join(right, ["k"]).count()
+def test_other_join_kinds_are_refused(sides):
+    with pytest.raises(ValueError):
+        salted_join(*sides, ["k"], "full")
