@@ -78,6 +78,23 @@ def test_repeated_sentences_are_removed(spark):
         (1, rows[0][1], 0), (2, "Another end.", 3), (2, "Short.", 0), (3, "", 0), (4, "", 0)]
 
 
+def test_passages_of_fifty_words_are_found_in_any_sentences(spark):
+    draw = random.Random(5)  # invented words
+    prose = lambda n, every: " ".join("".join(draw.choices("abdegiklmnorst", k=6)) + "." * (i % every == every - 1) for i in range(n))
+    rows = []
+    for i in range(60):
+        passage = prose(50, (7, 13, 18, 19, 25, 32, 99)[i % 7]) if i % 10 else "spam " * 49 + "spam"
+        for doc in (i, 100 + i):
+            rows.append((doc, f"{prose(draw.randint(0, 40), 9 + i)} {passage} {prose(draw.randint(0, 40), 12)}", passage))
+    found = {r["doc_id"]: r for r in sentence_spans.remove_repeated_sentences(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for doc, text, passage in rows:
+        left = found[doc]["text"]
+        if doc >= 100:
+            assert len(text.split()) - len(left.split()) >= 32 and found[doc]["n_removed"] > 0
+        elif doc % 10:
+            assert left == text
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert jaccard.near_duplicates(none).count() == 0
