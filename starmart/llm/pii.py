@@ -40,6 +40,8 @@ FOR = {
     "iban": re.compile(r"\b(?:iban|account|bank|konto|cuenta|compte)\b", re.I),
 }
 AGAINST = re.compile(r"\b(?:version|release|build|isbn|order|invoice|serial|section|chapter)\b", re.I)
+#: Words before four numbers with dots that make them a version or a heading, unless a word for addresses comes between.
+NUMBERED = re.compile(r"\b(?:version|release|build|section|chapter)\b(?!.*\b(?:ip|address|host|server|login|client)\b)", re.I | re.S)
 
 SPANS = "array<struct<kind:string,start:long,end:long,score:double>>"
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
@@ -115,9 +117,10 @@ def find_pii(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(spans, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, pii {SPANS}")
 
 
-def masked(text: str, least_score: float) -> str:
-    """The text with each span of at least that score replaced by its kind in brackets."""
-    spans = sorted((s["start"], -s["end"], s["kind"]) for s in scored_spans(text) if s["score"] >= least_score)
+def masked(text: str) -> str:
+    """The text with each confirmed span replaced by its kind in brackets; version numbers that look like IP addresses stay."""
+    spans = sorted((start, -end, kind) for kind, start, end in proposals(text)
+                   if kind != "ip" or not NUMBERED.search(text[max(0, start - CONTEXT_CHARS):start]))
     out, done = [], 0
     for start, end, kind in spans:
         if start >= done:
@@ -126,7 +129,7 @@ def masked(text: str, least_score: float) -> str:
     return "".join(out) + text[done:]
 
 
-def mask_pii(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+def mask_pii(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked in ``text``; every row and column stays, null texts too.
 
     Of overlapping spans the first names the mask, and the mask covers them all.
@@ -136,7 +139,7 @@ def mask_pii(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in text_blocks(batches):
-            texts = [None if t is None else masked(t, least_score) for t in rows.column(at).to_pylist()]
+            texts = [None if t is None else masked(t) for t in rows.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*rows.columns[:at], pa.array(texts, rows.schema.field(at).type),
                                               *rows.columns[at + 1:]], names)
 

@@ -63,6 +63,15 @@ def test_personal_data_matches_plain_patterns(spark):
     assert "[card]" in rows[0]["text"] and "4111 1111" not in rows[0]["text"] and rows[0]["start"] == "x" and rows[1]["text"] is None
 
 
+def test_context_withholds_the_mask_only_from_version_numbers():
+    # Invented contacts; the card and account numbers are public test numbers.
+    for text, kept in [("Invoice 2291, 4111 1111 1111 1111", "Invoice 2291, [card]"), ("your order? +44 20 7946 0958", "your order? [phone]"),
+                       ("order, section, a@b.org", "order, section, [email]"), ("Invoice: GB82 WEST 1234 5698 7654 32", "Invoice: [iban]"),
+                       ("your order came from 192.0.2.7", "your order came from [ip]"), ("server version 10.2.0.1", "server version 10.2.0.1"),
+                       ("since that release a login from 192.0.2.7", "since that release a login from [ip]")]:
+        assert pii.masked(text) == kept
+
+
 def test_toxicity_learns_from_labels_and_bears_odd_rows(spark):
     # Made-up insults stand for toxic terms.
     rows = [(i, ("you are a grobnak, go away " if i % 3 == 0 else "you are a good friend, stay here ") * (1 + i % 4), "x") for i in range(240)]
