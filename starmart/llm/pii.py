@@ -27,7 +27,16 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN_REST = {country: re.compile(rf"(?: ?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])")
+             for size, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+ANY_IBAN_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 
 BASE_SCORE = {"email": 0.8, "ip": 0.5, "card": 0.7, "phone": 0.6, "iban": 0.9}
 CONTEXT_CHARS = 40
@@ -72,6 +81,18 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers from left to right, of their country's length or else as long as capitals and digits go on."""
+    done = 0
+    for head in IBAN_HEAD.finditer(text):
+        for rest in (IBAN_REST.get(head[0][:2]), ANY_IBAN_REST) if head.start() >= done else ():
+            found = rest and rest.match(text, head.end())
+            if found and mod97((head[0] + found[0]).replace(" ", "")):
+                done = found.end()
+                yield head.start(), done
+                break
+
+
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Every confirmed span, by kind and then start."""
     for start, end in emails(text):
@@ -87,10 +108,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= sum(map(m[0].count, "0123456789")) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod97(account):
-            yield "iban", *m.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
 
 
 def scored_spans(text: str) -> list[dict]:

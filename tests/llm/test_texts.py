@@ -72,6 +72,14 @@ def test_context_withholds_the_mask_only_from_version_numbers():
         assert pii.masked(text) == kept
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Public example numbers in invented sentences.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, found in [(f"IBAN {german} BIC COBADEFFXXX", [german]), (f"{german} 2 days", [german]), (f"{german}, then", [german]),
+                        (f"REF AB12 {german} {british} OK", [german, british]), (f"{german}7", []), ("DE89 3704 0044 0532 0130 01 BIC", [])]:
+        assert [text[a:b] for a, b in pii.accounts(text)] == found
+
+
 def test_toxicity_learns_from_labels_and_bears_odd_rows(spark):
     # Made-up insults stand for toxic terms.
     rows = [(i, ("you are a grobnak, go away " if i % 3 == 0 else "you are a good friend, stay here ") * (1 + i % 4), "x") for i in range(240)]
