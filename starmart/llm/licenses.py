@@ -2,9 +2,10 @@
 
 A multinomial logistic regression over word pairs and triples is fitted on
 excerpts of known notices and on paragraphs of the corpus as the class
-"unknown".  That class is calibrated on further paragraphs, so that ordinary
-prose stays unknown.  A prediction counts only if the paragraph also holds most
-of a notice of the predicted family.
+"unknown".  That class is calibrated on further documents, so that ordinary
+prose stays unknown.  A prediction counts only if most of a notice of that
+family is there too.  Each line is scored, and so are overlapping windows of
+words, which hold the notices that are wrapped over lines.
 
 Only terms of the notices carry weight, so the weights are a small table, and
 scoring is a broadcast join followed by sums per paragraph.
@@ -44,16 +45,20 @@ NOTICES = {
 #: Paragraphs of the corpus that the model and its calibration see at most.
 MAX_BACKGROUND = 4000
 LEAST_SHARE = 0.7
+#: Windows are two steps long, so a notice of up to a step lies whole in one.
+STEP_WORDS = 64
 
 
-def with_terms(paragraphs: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``term``, a hash for each pair and triple of neighbouring words of ``paragraph``."""
-    words = paragraphs.select(*keys, F.split(F.lower("paragraph"), r"[^\p{L}\p{N}]+").alias("words"))
+def with_terms(texts: DataFrame, keys: list[str], text: str = "paragraph") -> DataFrame:
+    """``keys``, ``term``, a hash for each pair and triple of neighbouring words, its place, and its first and last line."""
+    words = F.flatten(F.transform(F.split(F.lower(text), "\n"), lambda line, at: F.transform(
+        F.filter(F.split(line, r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.struct(w.alias("word"), at.alias("line")))))
     rest = lambda at: F.slice("words", at, F.greatest(F.size("words"), F.lit(1)))
     zipped = F.arrays_zip(F.col("words").alias("a"), rest(2).alias("b"), rest(3).alias("c"))
-    triple = F.when(F.col("w.c").isNotNull(), F.xxhash64("w.a", "w.b", "w.c"))
-    return (words.select(*keys, F.explode(zipped).alias("w")).where("w.b is not null")
-            .select(*keys, F.explode(F.array(F.xxhash64("w.a", "w.b"), triple)).alias("term")).where("term is not null"))
+    term = lambda *of: F.struct(F.xxhash64(*(f"w.{w}.word" for w in of)).alias("term"), F.col(f"w.{of[-1]}.line").alias("last_line"))
+    return (texts.select(*keys, words.alias("words")).select(*keys, F.posexplode(zipped).alias("place", "w")).where("w.b is not null")
+            .select(*keys, "place", F.col("w.a.line").alias("line"), F.explode(F.array(term("a", "b"), F.when(F.col("w.c").isNotNull(), term("a", "b", "c")))).alias("t"))
+            .where("t is not null").select(*keys, "t.term", "place", "line", "t.last_line"))
 
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
@@ -63,24 +68,44 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class LicenseModel:
-    """``terms`` holds each term's weight for every family (w0, w1, ...) and the notices it is part of (n0, n1, ...)."""
+    """``terms`` holds each term's weight for the families whose notices have it (w0, w1, ...), and these notices as bits."""
 
     terms: DataFrame
     families: list[str]
     bias: list[float]
     notices: list[tuple[str, int]]
 
-    def scores(self, paragraphs: DataFrame, keys: list[str]) -> DataFrame:
-        """``keys`` with ``best``: log-odds against "unknown", share of a notice that is there, and family.
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """doc_id, ``step`` (null for a line of its own), and ``found``, an entry for every notice.
 
-        Paragraphs without any term of a notice are unknown and have no row.
+        An entry has the log-odds of its family against "unknown", the share of
+        the notice that is there, the line with most of the family's terms, and
+        whether another notice explains all its terms better.  Lines and windows
+        without any term of a notice have no row.
         """
-        matched = with_terms(paragraphs, keys).join(F.broadcast(self.terms), "term").dropDuplicates([*keys, "term"])
-        sums = matched.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in self.terms.columns[1:]))
-        return sums.select(*keys, F.array_max(F.array(*(
-            F.struct((F.col(f"w{i}") + self.bias[i]).alias("odds"),
-                     F.array_max(F.array(*(F.col(f"n{j}") / size for j, (of, size) in enumerate(self.notices) if of == family))).alias("share"),
-                     F.lit(family).alias("family")) for i, family in enumerate(self.families)))).alias("best"))
+        step = F.floor(F.col("place") / STEP_WORDS)
+        unit = lambda line, step: F.struct(line.cast("long").alias("own_line"), step.cast("long").alias("step"))
+        none = F.lit(None)
+        units = F.array(F.when(F.col("line") == F.col("last_line"), unit(F.col("line"), none)), unit(none, step), F.when(step > 0, unit(none, step - 1)))
+        keys = ["doc_id", "own_line", "step"]
+        matched = (with_terms(docs, ["doc_id"], "text").join(F.broadcast(self.terms), "term").withColumn("unit", F.explode(units))
+                   .where("unit is not null").select("*", "unit.*").groupBy(*keys, "term", *self.terms.columns[1:]).agg(F.min("line").alias("line")))
+        has = lambda bits, j: bits.bitwiseAND(F.lit(1 << j)) != 0
+        sums = matched.groupBy(*keys).agg(
+            F.collect_set("notices").alias("sets"), *(F.sum(f"w{i}").alias(f"w{i}") for i in range(len(self.families))),
+            *(F.mode(F.when(F.col(f"w{i}") != 0, F.col("line")), True).alias(f"l{i}") for i in range(len(self.families))),
+            *(F.sum(has(F.col("notices"), j).cast("int")).alias(f"n{j}") for j in range(len(self.notices))))
+        entries = []
+        for j, (family, size) in enumerate(self.notices):
+            i = self.families.index(family)
+            entries.append(F.struct((F.col(f"w{i}") + self.bias[i]).alias("odds"), (F.col(f"n{j}") / size).alias("share"), F.lit(family).alias("license"),
+                                    F.col(f"l{i}").alias("line"), F.col(f"n{j}").alias("terms"), F.lit(1 << j).cast("long").alias("bit")))
+        within = lambda a, b: ~F.exists("sets", lambda s: (s.bitwiseAND(a["bit"]) != 0) & (s.bitwiseAND(b["bit"]) == 0))
+        explained = lambda a: F.exists("entries", lambda b: (a["license"] != b["license"]) & (
+            F.struct(a["terms"], a["share"]) < F.struct(b["terms"], b["share"])) & within(a, b))
+        likely = F.filter(F.array(*entries), lambda e: e["share"] >= LEAST_SHARE)
+        return (sums.select("doc_id", "step", F.greatest(*(F.col(f"w{i}") + b for i, b in enumerate(self.bias))).alias("highest"), "sets", likely.alias("entries"))
+                .select("doc_id", "step", "highest", F.filter("entries", lambda a: ~explained(a)).alias("found")))
 
 
 def fit_licenses(docs: DataFrame) -> LicenseModel:
@@ -90,22 +115,22 @@ def fit_licenses(docs: DataFrame) -> LicenseModel:
     families = sorted(NOTICES)
     stated = [(i, family, text) for i, (family, text) in enumerate((f, t) for f in families for t in NOTICES[f])]
     known = spark.createDataFrame(stated, "notice int, family string, paragraph string").coalesce(1)
-    of_notice = with_terms(known, ["notice"]).distinct().collect()  # as many as the notices above have
+    of_notice = with_terms(known, ["notice"]).select("notice", "term").distinct().collect()  # as many as the notices above have
     vocabulary = sorted({r["term"] for r in of_notice})
     members = {(r["notice"], r["term"]) for r in of_notice}
     sizes = [(family, sum(r["notice"] == i for r in of_notice)) for i, family, _ in stated]
 
     sample = docs.where("length(text) > 0").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_BACKGROUND // 4)
-    background = (paragraphs_of(sample).where("length(paragraph) > 0").orderBy(F.xxhash64("paragraph"), "paragraph").limit(MAX_BACKGROUND)
+    learnt = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    background = (paragraphs_of(sample.where(learnt)).where("length(paragraph) > 0").orderBy(F.xxhash64("paragraph"), "paragraph").limit(MAX_BACKGROUND)
                   .select(F.lit(UNKNOWN).alias("family"), "paragraph").checkpoint())
-    learnt = F.pmod(F.xxhash64("paragraph"), F.lit(2)) == 0
     # Excerpts teach the model notices that are cut or surrounded by other words.
     words = F.split("paragraph", " ")
     excerpts = known.select("family", F.explode(F.array("paragraph", F.array_join(F.slice(words, 2, F.size(words)), " "),
                                                         F.array_join(F.slice(words, 1, F.size(words) - 1), " "))).alias("paragraph"))
     terms = spark.createDataFrame([(t,) for t in vocabulary], "term long").coalesce(1)
     keys = ["family", "paragraph"]
-    listed = (with_terms(excerpts.union(background.where(learnt)), keys).join(F.broadcast(terms), "term")
+    listed = (with_terms(excerpts.union(background), keys).join(F.broadcast(terms), "term")
               .groupBy(*keys).agg(F.collect_set(F.col("term").cast("string")).alias("terms")))
     # A notice in the background can't teach the unknown class; most prose has no term at all.
     rows = listed.where((F.col("family") != UNKNOWN) | (F.size("terms") < 3)).select("family", "terms").union(
@@ -116,14 +141,16 @@ def fit_licenses(docs: DataFrame) -> LicenseModel:
     fitted = LogisticRegression(family="multinomial", regParam=0.002, maxIter=60, standardization=False).fit(
         features.transform(rows).select("label", "features"))
     weights, bias = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
-    table = [(t, *(float(w) for w in weights[1:, i] - weights[0, i]), *(float((n, t) in members) for n in range(len(stated))))
+    # A family is judged by the terms of its own notices, so that another licence beside it doesn't speak against it.
+    own = lambda t, family: any((n, t) in members for n, of, _ in stated if of == family)
+    table = [(t, sum(1 << n for n, *_ in stated if (n, t) in members), *(float(weights[k + 1, i] - weights[0, i]) * own(t, f) for k, f in enumerate(families)))
              for i, t in enumerate(vocabulary)]
-    columns = ["term long", *(f"w{i} double" for i in range(len(families))), *(f"n{i} double" for i in range(len(stated)))]
+    columns = ["term long", "notices long", *(f"w{i} double" for i in range(len(families)))]
     model = LicenseModel(spark.createDataFrame(table, ", ".join(columns)).coalesce(1), families, [float(b) for b in bias[1:] - bias[0]], sizes)
 
-    # Calibration: ordinary paragraphs that the model hasn't seen must stay unknown.
-    prose = model.scores(background.where(~learnt), ["paragraph"]).where(F.col("best.share") < LEAST_SHARE)
-    highest = prose.agg(F.max("best.odds")).first()[0]
+    # Calibration: documents that the model hasn't seen and that hold no notice must stay unknown.
+    prose = model.scores(sample.where(~learnt)).groupBy("doc_id").agg(F.max("highest").alias("odds"), F.max(F.size("found")).alias("found")).where("found = 0")
+    highest = prose.agg(F.max("odds")).first()[0]
     model.bias = [b - max(0.0, highest or 0.0) for b in model.bias]
     return model
 
@@ -131,15 +158,23 @@ def fit_licenses(docs: DataFrame) -> LicenseModel:
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Licence notices in ``docs`` (doc_id, text): doc_id, line, ``license``, ``odds`` and ``share``.
 
-    One row per paragraph that the classifier gives to a family and that holds
-    at least ``LEAST_SHARE`` of one of its notices.
+    One row per line and family whose notice it holds for at least
+    ``LEAST_SHARE``.  A notice that is wrapped has one row, at the line with most of it;
+    a document's wrapped notices of one family count once.
     """
-    found = model.scores(paragraphs_of(docs), ["doc_id", "line"]).where((F.col("best.odds") > 0) & (F.col("best.share") >= LEAST_SHARE))
-    return found.select("doc_id", "line", F.col("best.family").alias("license"), F.col("best.odds").alias("odds"), F.col("best.share").alias("share"))
+    found = (model.scores(docs).select("doc_id", "step", F.explode("found").alias("f")).where("f.odds > 0")
+             .groupBy("doc_id", "f.license", "f.line", F.col("step").isNotNull().alias("wrapped"))
+             .agg(F.max("f.odds").alias("odds"), F.max("f.share").alias("share")))
+    # A family that single lines state has no need of the windows around them.
+    rows = F.when(F.size("lines") > 0, F.col("lines")).otherwise(F.slice("windows", 1, 1))
+    entry = F.struct("share", "odds", "line")
+    return (found.groupBy("doc_id", "license").agg(F.collect_list(F.when(~F.col("wrapped"), entry)).alias("lines"),
+                                                   F.sort_array(F.collect_list(F.when(F.col("wrapped"), entry)), False).alias("windows"))
+            .select("doc_id", "license", F.explode(rows).alias("f")).select("doc_id", "f.line", "license", "f.odds", "f.share"))
 
 
 def run_license_scan(spark: SparkSession, root: str) -> DataFrame:
-    """The licence families that each document states, and in how many paragraphs; none: an empty list."""
+    """The licence families that each document states, and how many notices; none: an empty list."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = find_licenses(docs, fit_licenses(docs)).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("license")).alias("licenses"), F.count("*").alias("n_notices"), F.max("odds").alias("odds"))

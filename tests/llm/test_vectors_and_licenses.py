@@ -37,3 +37,16 @@ def test_license_notices(spark):
     docs = spark.createDataFrame(prose + told, "doc_id long, text string, line string")
     found = {(r["doc_id"], r["line"], r["license"]) for r in licenses.find_licenses(docs, licenses.fit_licenses(docs)).collect()}
     assert found == {(100, 1, "mit"), (101, 0, "apache-2.0")}
+
+
+def test_wrapped_and_several_notices(spark):
+    prose = [(i, f"The river {i} was wide and the boat of the man went under the bridge.\nIt is the end of story {i}.") for i in range(60)]
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    told = [(100, header.format("")), (101, "One line.\n\n" + header.format("Lesser ")),
+            (102, "Licensed under the MIT License. Licensed under the Apache License, Version 2.0."), (103, "word " * 60 + header.format(""))]
+    docs = spark.createDataFrame(prose + told, "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(docs, licenses.fit_licenses(docs)).collect())
+    assert found == [(100, "gpl"), (101, "lgpl"), (102, "apache-2.0"), (102, "mit"), (103, "gpl")]
