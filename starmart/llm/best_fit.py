@@ -33,6 +33,7 @@ from starmart.sources import read_table
 
 END_ID = 0
 SIZE = 2048
+BROADCAST_ROWS = 1 << 20  # of 56 bytes each
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, place long"
 PLAN = "length int, first long, each long, sequences long, sequence_id long, offset long"
@@ -142,7 +143,9 @@ def pack_tightly(docs: DataFrame, tokenizer_file: str, size: int = SIZE, end_id:
     # Pieces of a length are numbered over all parts: those of earlier parts come first.
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     ranges = counts.withColumn("before", before).join(plan, "length").where(
-        "before < first + each * sequences and before + count > first").drop("count")
+        "before < first + each * sequences and before + count > first").drop("count").checkpoint()
+    if ranges.count() <= BROADCAST_ROWS:  # then the ids need no shuffle
+        ranges = F.broadcast(ranges)
     number = F.col("before") + F.col("place") - F.col("first")
     return (pieces.join(ranges, ["part", "length"]).where(number.between(0, F.expr("each * sequences - 1")))
             .select(F.col("doc_id").cast(kind), "piece", "start", F.col("length").cast("long"), "ids",
