@@ -37,6 +37,12 @@ def date_key(ts) -> Column:
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
 
 
+def day_of_key(key) -> Column:
+    """The date of a day key such as 20170215."""
+    k = as_col(key)
+    return F.make_date(F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"), (k % 100).cast("int"))
+
+
 def day_of_week_sunday0(ts) -> Column:
     """Weekday counting Sunday as 0 through Saturday as 6."""
     return (F.dayofweek(as_col(ts)) - 1).cast("int")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.layout import partitions_for
 from starmart.session import checkpoint_root
+from starmart.sources.parts import PartTable, bucket
 
 _PID = "__pid"
 _MID = "__mid"
@@ -84,3 +85,23 @@ def keyed_upsert(current: DataFrame, new: DataFrame, key: list[str], seq: list[s
     """Merge ``new`` rows into ``current`` keeping the latest row per key by ``seq``."""
     merged = current.unionByName(new, allowMissingColumns=True)
     return latest_per_key(merged, key, seq, [c for c in current.columns if c not in key])
+
+
+def upsert_in_place(table: PartTable, new: DataFrame, key: list[str], seq: list[str], buckets: int = 64) -> None:
+    """Merge ``new`` rows into a stored table, keeping the latest row per key by ``seq``.
+
+    The table is stored in hash buckets of its keys, and only the buckets of the new
+    keys are read and written.  Older rows never replace newer ones, so the order
+    of calls does not matter and a repeated call changes nothing.  ``buckets`` is
+    fixed by the first call.
+    """
+    stored = next(iter(table.commit().places), None)
+    if stored and not stored.endswith(f" of {buckets}"):
+        raise ValueError(f"the table is stored in buckets named like '{stored}'")
+    part = bucket(buckets, *key)
+    latest = latest_per_key(new, key, seq).persist()
+    touched = [r[0] for r in latest.select(part).distinct().collect()]  # one row per bucket at most
+    if touched:
+        current = table.read(touched)
+        table.replace(keyed_upsert(current, latest, key, seq) if current else latest, part, touched)
+    latest.unpersist()

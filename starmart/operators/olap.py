@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.parts import PartTable
+
 
 def _sum(measure: str, out: str, cast: str | None) -> Column:
     total = F.sum(measure)
@@ -117,3 +119,37 @@ def read_level(spark, path: str, schema: str, columns: list[str], level=None,
     if level is not None:
         df = df.where(F.col(level_col) == F.lit(level))
     return df.select(*columns)
+
+
+def merge_levels(table: PartTable, delta: DataFrame, dims: list[str], measure: str, delivery: str, level_col: str = "gid") -> None:
+    """Add the sums of new facts, aggregated to the same levels, to the stored ones.
+
+    A ``delivery`` of facts counts once, however often it is given.  The measure is
+    a sum, so the stored levels equal those of all facts together.
+    """
+    if delivery in table.commit().taken:
+        return
+    levels = [str(r[0]) for r in delta.select(level_col).distinct().collect()]  # a handful
+    stored = table.read(levels)
+    if stored is not None:
+        kind = delta.schema[measure].dataType
+        delta = stored.unionByName(delta).groupBy(level_col, *dims).agg(F.sum(measure).cast(kind).alias(measure))
+    table.replace(delta, F.col(level_col).cast("string"), levels, delivery)
+
+
+def distinct_cells(df: DataFrame, dims: list[str], key: str, precision: int = 14) -> DataFrame:
+    """A sketch of the distinct ``key`` values in every cell of ``dims``.
+
+    Sketches of cells, and of deliveries, can be joined without counting a value twice.
+    """
+    return df.groupBy(*dims).agg(F.hll_sketch_agg(key, precision).alias("sketch"))
+
+
+def distinct_cube(cells: DataFrame, dims: list[str], out: str) -> DataFrame:
+    """Distinct values on every level of ``dims``, all from the sketches of the cells.
+
+    The relative error is about 0.8 / sqrt(2 ** precision), so 0.7% by default;
+    small counts are exact.  No facts are read.
+    """
+    return (cells.cube(*dims).agg(F.grouping_id().cast("int").alias("gid"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(out))
+            .select("gid", *dims, out))

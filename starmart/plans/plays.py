@@ -30,8 +30,9 @@ from starmart.sources.events import EVENT_SCHEMA
 
 PLAY_PAGE = "NextSong"
 
-FACT_B_COLUMNS = ["play_id", "start_time", "user_id", "level", "song_id", "artist_id",
-                  "session_id", "location", "user_agent"]
+FACT_B_SCHEMA = ("play_id string, start_time timestamp_ntz, user_id bigint, level string, song_id string, "
+                 "artist_id string, session_id bigint, location string, user_agent string")
+FACT_B_COLUMNS = [c.split()[0] for c in FACT_B_SCHEMA.split(", ")]
 
 
 def _plays(log: DataFrame) -> DataFrame:
@@ -154,24 +155,34 @@ def fact_plays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
     return unique_key(matched, "song_play_id")
 
 
+#: What a play and a catalog record must have in common: title, artist and whole-second length.
+MATCH_COLUMNS = ["song", "artist", "seconds"]
+
+
+def catalog_matches(songs: DataFrame) -> DataFrame:
+    """The catalog's ids by the columns that a play is matched on."""
+    return songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
+                        F.round("duration", 0).alias("seconds"), "song_id", "artist_id")
+
+
+def plays_by_match(log: DataFrame) -> DataFrame:
+    """Every play with its fact columns, but for the song's ids, and the columns it is matched on."""
+    start = epoch_ms_to_second("ts")
+    return _plays(log).select(
+        hash_key(F.col("sessionId"), second_text(start)).alias("play_id"), start.alias("start_time"),
+        text_id_to_long("userId").alias("user_id"), "level", F.col("sessionId").alias("session_id"), "location",
+        F.col("userAgent").alias("user_agent"), "song", "artist", F.round("length", 0).alias("seconds"))
+
+
 def fact_plays_all(log: DataFrame, songs: DataFrame, salt: int = 1) -> DataFrame:
     """Variant B: every play, left-matched on title, artist and whole-second length.
 
     ``salt`` deals the plays of each song to that many tasks (see
     ``operators.skew``), for streams, where no adaptive execution splits them.
     """
-    plays = _plays(log).select(
-        epoch_ms_to_second("ts").alias("start_time"), "userId", "level", "sessionId",
-        "location", "userAgent", "song", "artist", F.round("length", 0).alias("__len"))
-    cat = songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
-                       F.round("duration", 0).alias("__len"), "song_id", "artist_id")
-    keys = ["song", "artist", "__len"]
-    joined = salted_join(plays, cat, keys, "left", salt) if salt > 1 else plays.join(cat, keys, "left")
-    return joined.select(
-        hash_key(F.col("sessionId"), second_text("start_time")).alias("play_id"),
-        "start_time", text_id_to_long("userId").alias("user_id"), "level", "song_id",
-        "artist_id", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"))
+    plays, cat = plays_by_match(log), catalog_matches(songs)
+    joined = salted_join(plays, cat, MATCH_COLUMNS, "left", salt) if salt > 1 else plays.join(cat, MATCH_COLUMNS, "left")
+    return joined.select(FACT_B_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import olap
 from starmart.plans.rental import MONEY, STAR_CTE_SQL, SalesStar
+from starmart.sources.parts import PartTable
 
 TOP = 20
 
@@ -120,6 +121,24 @@ def olap_materialize(spark: SparkSession, star: SalesStar, path: str, level=None
     return olap.read_level(spark, path, CUBE_SCHEMA, CUBE_COLUMNS, level)
 
 
+def add_to_cube(spark: SparkSession, new_sales: SalesStar, path: str, delivery: str) -> DataFrame:
+    """Add the sales of one ``delivery`` to the stored month-by-country cube, and return the cube.
+
+    Only the new sales are read.  A delivery that was added before changes nothing.
+    """
+    table = PartTable(spark, path)
+    olap.merge_levels(table, olap_cube(new_sales), ["month", "country"], "revenue", delivery)
+    stored = table.read()
+    return (stored if stored is not None else spark.createDataFrame([], CUBE_SCHEMA)).select(CUBE_COLUMNS)
+
+
+def customers_cube(star: SalesStar) -> DataFrame:
+    """Distinct paying customers on every level of month and store country, from one sketch per cell."""
+    dd, st = star.dim_date.select("date_key", "month"), star.dim_store.select("store_key", "country")
+    cells = olap.distinct_cells(star.fact.join(dd, "date_key").join(st, "store_key"), ["month", "country"], "customer_key")
+    return olap.distinct_cube(cells, ["month", "country"], "customers")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB over the raw tables)
 # --------------------------------------------------------------------------
@@ -230,3 +249,7 @@ def run_olap_union_levels(spark: SparkSession, root: str) -> DataFrame:
 def run_olap_materialize(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     from starmart.session import scratch_path
     return olap_materialize(spark, _star(spark, root), path or scratch_path(spark, "olap_cube"))
+
+
+def run_customers_cube(spark: SparkSession, root: str) -> DataFrame:
+    return customers_cube(_star(spark, root))
