@@ -27,19 +27,36 @@ PART_CHARS = 1 << 18
 # Between a visible character and a blank every match of the split pattern ends,
 # so the two sides encode alone as they do together.
 SAFE_CUT = re.compile(r"(?<=\S) ")
+# What \s means in the split pattern; the blanks of ``re`` are a few more.
+BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 @cache
-def encoding(rank_file: str) -> tiktoken.Encoding:
+def encoding(rank_file: str, split_pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a rank file, loaded once per process."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=split_pattern, mergeable_ranks=ranks,
                              special_tokens={})
 
 
-def parts(text: str, part_chars: int) -> Iterator[str]:
-    """The text cut at safe boundaries into parts of about that length."""
+def parts(text: str, part_chars: int) -> Iterator[tuple[str, bool]]:
+    """The text cut at safe boundaries into parts of about that length, and whether a part is one match of the split pattern.
+
+    The pattern takes a run of blanks as one match, but leaves its last blank to the
+    visible character that follows.  Very long runs are cut out, as matching them
+    needs more stack than there is.
+    """
+    start = 0
+    if len(text) > part_chars:
+        for run in re.finditer(f"[{BLANKS}]{{{part_chars},}}", text):
+            yield from ((part, False) for part in short_parts(text[start:run.start()], part_chars))
+            start = run.end() - (run.end() < len(text))
+            yield text[run.start():start], True
+    yield from ((part, False) for part in short_parts(text[start:], part_chars))
+
+
+def short_parts(text: str, part_chars: int) -> Iterator[str]:
     start = 0
     while len(text) - start > part_chars and (cut := SAFE_CUT.search(text, start + part_chars)):
         yield text[start:cut.start()]
@@ -54,9 +71,9 @@ def encode(docs: DataFrame, rank_file: str, part_chars: int = PART_CHARS) -> Dat
     without a safe boundary is encoded in one part.
     """
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoding(rank_file)
+        encoders = (encoding(rank_file), encoding(rank_file, "(?s).+"))
         for rows, texts in text_blocks(batches):
-            found = [b"".join(np.asarray(bpe.encode_ordinary(p), "<u4").tobytes() for p in parts(t, part_chars))
+            found = [b"".join(np.asarray(encoders[whole].encode_ordinary(p), "<u4").tobytes() for p, whole in parts(t, part_chars))
                      for t in texts.to_pylist()]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found, pa.binary())],
                                              ["doc_id", "ids"])

@@ -169,8 +169,9 @@ def compare_families(docs: DataFrame, families: DataFrame, words: int, threshold
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
-            _, values, shingles, first = sketches(texts, words)
-            own = [np.unique(shingles[a:b]).tobytes() for a, b in zip(first, first[1:])]
+            # Another text of the same doc_id may have no words.
+            some, values, shingles, first = sketches(texts, words)
+            own, rows = [np.unique(shingles[first[i]:first[i + 1]]).tobytes() for i in some], rows.take(pa.array(some))
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(c) for c in ("doc_id", "family", "chunks")), pa.array([v.astype("<u4").tobytes() for v in values], pa.binary()),
                  pa.array(own, pa.binary())], ["doc_id", "family", "chunks", "signature", "shingles"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 
@@ -33,6 +34,20 @@ def test_round_trip_of_ids(docs):
         assert np.frombuffer(row["ids"], "<u4").tolist() == bpe.encoding(path).encode_ordinary(text)
 
 
+def test_long_runs_of_blanks_encode_as_the_pattern_splits_them(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
+    plain, draw = bpe.encoding(path), random.Random(1)
+    odd = ["".join(draw.choice(["a", "1", "'s", "!", "é"]) * draw.randint(0, 2) + draw.choice(" \n\t\u00a0\u3000\x1c") * draw.randint(0, 12)
+                   for _ in range(12)) for _ in range(300)]
+    ids = lambda rows, **options: [np.frombuffer(r["ids"], "<u4").tolist() for r in bpe.encode(
+        spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string").coalesce(1), path, **options).collect()]
+    assert ids(odd, part_chars=4) == [plain.encode_ordinary(t) for t in odd]
+    blank, word = plain.encode_ordinary(" "), plain.encode_ordinary(" word")
+    assert plain.encode_ordinary(" " * 5000) == blank * 5000
+    assert ids(["word" + " " * 3_000_000 + "word", " " * 3_000_000]) == [
+        plain.encode_ordinary("word") + blank * 2_999_999 + word, blank * 3_000_000]
+
+
 def test_packed_pieces_hold_every_id_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     plain = Tokenizer.from_file(path)
