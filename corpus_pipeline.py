@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import jaccard, packing, pii, suffixes, toxicity
@@ -26,15 +26,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate class; rows without an id stay."""
+    """The document with the smallest id of every near-duplicate class; rows without an id stay.
+
+    Of rows that share an id, those with different texts all stay or go together.
+    """
     first = jaccard.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.union(docs.where("doc_id is null"))
 
 
+def without_broken_characters(text: Column) -> Column:
+    """``text`` without bytes that are no whole character; replacement characters of its own stay."""
+    for char, mark in (("\ue000", "\ue000a"), ("\ufffd", "\ue000b")):
+        text = F.replace(text, F.lit(char), F.lit(mark))
+    text = F.translate(F.make_valid_utf8(text), "\ufffd", "")
+    for char, mark in (("\ufffd", "\ue000b"), ("\ue000", "\ue000a")):
+        text = F.replace(text, F.lit(mark), F.lit(char))
+    return text
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 50-byte strings of earlier ones; characters that lose a byte go whole."""
-    kept = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    kept = without_broken_characters(F.col("kept").cast("string"))
     found = suffixes.remove_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, kept).otherwise(F.col("text")))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
