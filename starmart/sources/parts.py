@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMIT = "version long, places map<string,int>, taken array<string>"
 
@@ -59,9 +60,10 @@ class PartTable:
         wanted = {p: places[p] for p in (places if parts is None else parts) if p in places}
         return self.at(wanted).drop("place", "part", "change") if wanted else None
 
-    def at(self, places: dict[str, int]) -> DataFrame:
+    def at(self, places: dict[str, int], schema: T.StructType | None = None) -> DataFrame:
         """What lies in the given places of parts; the condition prunes all other files."""
-        stored = self.spark.read.parquet(f"{self.path}/rows")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        stored = reader.parquet(f"{self.path}/rows")
         return stored.where(F.concat_ws("/", "place", "part").isin([f"{place}/{part}" for part, place in places.items()]))
 
     def replace(self, rows: DataFrame, part: Column, parts: list[str], taken: str | None = None,
@@ -81,7 +83,7 @@ class PartTable:
             (placed.repartition("part", share).sortWithinPartitions("part", *(sort_by or []))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place", "part").parquet(f"{self.path}/rows"))
             # A part that got no rows may still show those of an earlier change in its free place.
-            written = self.at(places).where(F.col("change") == version).select(F.col("part").cast("string")).distinct().collect()
+            written = self.at(places, placed.schema).where(F.col("change") == version).select(F.col("part").cast("string")).distinct().collect()
             places = {r["part"]: places[r["part"]] for r in written}
         done = (version, {p: n for p, n in last.places.items() if p not in parts} | places, last.taken + ([taken] if taken else []))
         # The commit before this one stays readable until the new one is complete.
