@@ -2,7 +2,8 @@
 
 ``user_level_history`` lists every unbroken period that a listener spent at one
 subscription level, ``weekly_song_chart`` ranks the catalog songs of each week,
-and ``catalog_gaps`` lists the songs whose plays found no catalog record.
+``catalog_gaps`` lists the songs whose plays found no catalog record, and
+``misspelt_songs`` the record that such a song is nearest to.
 
 Scale notes.  One listener can hold a tenth of the log, so events are first cut
 into runs of one level within a listener's hour; only those few runs are then
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import epoch_ms_to_second, epoch_ms_to_timestamp
 from starmart.functions.keys import hash_key, second_text, text_id_to_long
 from starmart.functions.text import strip_text
+from starmart.operators.similar import nearest_text
 from starmart.plans.plays import FACT_PLAYS_ALL_SQL, PLAY_PAGE, fact_plays_all
 from starmart.sources import read_table
 
@@ -100,6 +102,17 @@ def catalog_gaps(log: DataFrame, songs: DataFrame) -> DataFrame:
             .select("artist", "song", reason.alias("reason"), "plays", "listeners"))
 
 
+def misspelt_songs(log: DataFrame, songs: DataFrame, distance: int = 2) -> DataFrame:
+    """Songs whose plays found no record, with the nearest record by title and artist within ``distance`` edits."""
+    name = lambda title, artist: F.concat_ws("\n", title, artist).alias("name")
+    records = songs.select(name("title", "artist_name"), "title", "artist_name", "song_id").distinct()
+    gaps = catalog_gaps(log, songs).where("reason <> 'length'").select(name("song", "artist"), "song", "artist", "plays")
+    near = nearest_text(gaps, records, "name", distance)
+    ids = records.groupBy(F.col("name").alias("nearest")).agg(F.min("song_id").alias("song_id"), F.min("title").alias("title"),
+                                                              F.min("artist_name").alias("artist_name"))
+    return gaps.join(near, "name").join(ids, "nearest").select("song", "artist", "plays", "song_id", "title", "artist_name", "edits")
+
+
 def run_user_level_history(spark: SparkSession, root: str) -> DataFrame:
     logs = [read_table(spark, root, name).select("userId", *EVENT_ORDER) for name in ("play_log", "account_log")]
     return user_level_history(logs[0].unionByName(logs[1]))
@@ -114,6 +127,10 @@ def run_catalog_gaps(spark: SparkSession, root: str) -> DataFrame:
     return catalog_gaps(read_table(spark, root, "play_log"), read_table(spark, root, "song_catalog"))
 
 
+def run_misspelt_songs(spark: SparkSession, root: str) -> DataFrame:
+    return misspelt_songs(read_table(spark, root, "play_log"), read_table(spark, root, "song_catalog"))
+
+
 # Reference SQL (DuckDB over the raw tables).
 
 USER_LEVEL_HISTORY_SQL = """

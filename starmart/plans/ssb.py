@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.layout import default_buckets, ensure_database, save_bucketed
+from starmart.operators.layout import default_buckets, ensure_database, save_bucketed, save_clustered
 from starmart.sources.files import load_delimited
 
 # Declared column types of the five tables, in file order.
@@ -148,6 +148,12 @@ def tuned_layout(spark: SparkSession, tables: dict[str, DataFrame], db: str, roo
     return out
 
 
+def clustered_lineorder(spark: SparkSession, lineorder: DataFrame, path: str) -> DataFrame:
+    """The fact stored so that filters on order date, supplier or customer each skip most of it."""
+    save_clustered(lineorder, path, ["lo_orderdate", "lo_suppkey", "lo_custkey"])
+    return spark.read.parquet(path)
+
+
 def default_layout(spark: SparkSession, tables: dict[str, DataFrame], db: str, root: str) -> dict[str, DataFrame]:
     """Store the tables as loaded inside namespace ``db``."""
     ensure_database(spark, db)
