@@ -28,7 +28,7 @@ def default_buckets(df: DataFrame) -> int:
 
 def save_bucketed(df: DataFrame, table: str, path: str, key: str | list[str],
                   buckets: int | None = None, sort_by: list[str] | None = None,
-                  mode: str = "overwrite") -> DataFrame:
+                  mode: str = "overwrite", files_per_bucket: int = 1) -> DataFrame:
     """Store ``df`` as a catalog table bucketed (co-located) on ``key``.
 
     Two tables bucketed the same way on their join key join without moving
@@ -36,12 +36,18 @@ def save_bucketed(df: DataFrame, table: str, path: str, key: str | list[str],
     statistics skip row groups on range filters.  Rows are first hash
     partitioned on the key into as many partitions as buckets (the same hash
     the buckets use), so each bucket is written as one file rather than one
-    file per writing task.  The table lives at an explicit ``path`` so its
-    files outlive the session catalog.
+    file per writing task.  With ``files_per_bucket`` several tasks share a
+    bucket, so that one popular key does not keep a single task busy; a look-up
+    still reads the files of its bucket only.  The table lives at an explicit
+    ``path`` so its files outlive the session catalog.
     """
     keys = [key] if isinstance(key, str) else list(key)
     buckets = buckets or default_buckets(df)
-    writer = (df.repartition(buckets, *keys).write.mode(mode).option("path", path)
+    dealt = df.repartition(buckets, *keys)
+    if files_per_bucket > 1:
+        own = F.pmod(F.hash(*keys), F.lit(buckets))  # the bucket that the writer gives a row
+        dealt = df.repartition(buckets * files_per_bucket, own, F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket)))
+    writer = (dealt.write.mode(mode).option("path", path)
               .bucketBy(buckets, *keys))
     if sort_by:
         writer = writer.sortBy(*sort_by)

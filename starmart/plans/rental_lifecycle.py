@@ -1,9 +1,9 @@
 """The rental fact that follows each rental from hire to return and payment.
 
 Every rental has one row that shows whether the film is still out, came back
-late or is unpaid.  Each run replaces the stored fact from the current tables,
-so late returns and payments reach their rental and a run without new data
-stores the same rows.
+late or is unpaid.  The fact is stored in hash buckets of the rental.  Each run
+works it out from the current tables and writes only the buckets in which a
+return, a payment or a rental is new, so a run without new data writes nothing.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
+from starmart.operators.quality import refresh
 from starmart.plans.rental import MONEY
 from starmart.session import scratch_path
 from starmart.sources import read_table
-from starmart.sources.tables import stage_replace
+from starmart.sources.parts import PartTable, bucket
 
 
 def rental_lifecycle(rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame) -> DataFrame:
@@ -41,10 +42,18 @@ def rental_lifecycle(rental: DataFrame, inventory: DataFrame, film: DataFrame, p
                     F.when(late.isNotNull(), F.greatest(late, F.lit(0))).alias("days_late")))
 
 
+def refresh_lifecycle(fact: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+    """Bring the fact stored under ``path`` up to date with ``fact``, and return it as stored."""
+    table = PartTable(fact.sparkSession, path)
+    refresh(table, fact, bucket(buckets, "rental_id"))
+    stored = table.read()
+    return fact.limit(0) if stored is None else stored.select(fact.columns)
+
+
 def run_rental_lifecycle(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Replace the stored fact and return it as stored."""
+    """Bring the stored fact up to date and return it."""
     tables = [read_table(spark, root, name) for name in ("rental", "inventory", "film", "payment")]
-    return stage_replace(rental_lifecycle(*tables), target or scratch_path(spark, "rental_lifecycle"))
+    return refresh_lifecycle(rental_lifecycle(*tables), target or scratch_path(spark, "rental_lifecycle"))
 
 
 RENTAL_LIFECYCLE_SQL = """

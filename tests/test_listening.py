@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from helpers import rows_of, same_bag
+from helpers import bag, rows_of, same_bag
+from pyspark.sql import functions as F
+
 from starmart.plans import listening, rental_lifecycle
 
 LOG = "userId string, ts long, sessionId long, itemInSession int, level string, firstName string, lastName string, gender string"
@@ -35,3 +37,16 @@ def test_rental_lifecycle_and_its_rerun(spark, sf01, duck, tmp_dir):
     again = rental_lifecycle.run_rental_lifecycle(spark, sf01, f"{tmp_dir}/fact")
     assert sorted(map(str, first)) == sorted(map(str, rows_of(again)))
     same_bag(again, duck, rental_lifecycle.RENTAL_LIFECYCLE_SQL)
+
+
+def test_a_late_return_updates_only_its_bucket(spark, tmp_dir):
+    import os
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(f"{tmp_dir}/f/rows") for f in names if f.endswith(".parquet")}
+    fact = spark.range(300).select(F.col("id").alias("rental_id"), F.lit(None).cast("int").alias("return_date_key"))
+    rental_lifecycle.refresh_lifecycle(fact, tmp_dir + "/f")
+    before = files()
+    assert bag(rows_of(rental_lifecycle.refresh_lifecycle(fact.orderBy(F.desc("rental_id")), tmp_dir + "/f"))) == bag(rows_of(fact))
+    assert files() == before
+    late = fact.withColumn("return_date_key", F.when(F.col("rental_id") == 7, 20260101)).where("rental_id <> 8")
+    assert bag(rows_of(rental_lifecycle.refresh_lifecycle(late, tmp_dir + "/f"))) == bag(rows_of(late))
+    assert before < files() and len(files()) <= len(before) + 2
