@@ -40,6 +40,7 @@ BLOCK_BYTES = 16 << 20
 # before a line break, so the units between them encode alone as in the text.
 BLANKS = re.compile(r"\s\s")
 JOINED_UNITS = 1000
+ENCODED_CHARS = 1 << 19
 
 PIECES = ("doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long, step_group long")
@@ -60,8 +61,12 @@ class Encoder:
         self.begins[[i for token, i in tokens.items() if token[0] == "\u0120"]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return [np.asarray(x, "<u4").tobytes() for x in ids]
+        """The ids of each text; few texts at a time, as the library's results take far more memory than ids."""
+        sizes, out = np.cumsum([len(t) for t in texts]), []
+        for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(sizes // ENCODED_CHARS)) + 1) if texts else ():
+            found = self.tokenizer.encode_batch_fast(texts[some[0]:some[-1] + 1], add_special_tokens=False)
+            out += [np.asarray(x.ids, "<u4").tobytes() for x in found]
+        return out
 
     def encode_units(self, units: pa.Array) -> pa.Array:
         """Units that follow a blank go many at a time and are cut where a token begins with a blank."""
