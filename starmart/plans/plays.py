@@ -159,19 +159,19 @@ def fact_plays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
 MATCH_COLUMNS = ["song", "artist", "seconds"]
 
 
-def catalog_matches(songs: DataFrame) -> DataFrame:
-    """The catalog's ids by the columns that a play is matched on."""
+def catalog_matches(songs: DataFrame, *others: str) -> DataFrame:
+    """The catalog's ids, and ``others`` of its columns, by the columns that a play is matched on."""
     return songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
-                        F.round("duration", 0).alias("seconds"), "song_id", "artist_id")
+                        F.round("duration", 0).alias("seconds"), "song_id", "artist_id", *others)
 
 
-def plays_by_match(log: DataFrame) -> DataFrame:
-    """Every play with its fact columns, but for the song's ids, and the columns it is matched on."""
+def plays_by_match(log: DataFrame, *others: str) -> DataFrame:
+    """Every play with its fact columns, but for the song's ids, the columns it is matched on, and ``others``."""
     start = epoch_ms_to_second("ts")
     return _plays(log).select(
         hash_key(F.col("sessionId"), second_text(start)).alias("play_id"), start.alias("start_time"),
         text_id_to_long("userId").alias("user_id"), "level", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"), "song", "artist", F.round("length", 0).alias("seconds"))
+        F.col("userAgent").alias("user_agent"), "song", "artist", F.round("length", 0).alias("seconds"), *others)
 
 
 def fact_plays_all(log: DataFrame, songs: DataFrame, salt: int = 1) -> DataFrame:
