@@ -9,7 +9,9 @@ equal places.  So the work is dealt out by anchors:
    hashes of its anchors, once each, and learns which of them another group has.
 2. Those anchors are sent with the bytes around them.  Copies inside a group
    are settled there, so a passage that a third of all documents share costs one
-   entry per group and not one per document.
+   entry per group and not one per document.  An anchor that is found all over, as
+   in a short line that many different texts hold, would fill one task; its
+   strings are dealt out one by one, by their own hash.
 3. Per anchor, the suffixes of these bytes are merge-sorted.  Two suffixes are
    compared by binary search for their common extension over prefix hashes, and
    suffixes that seem equal are compared byte by byte.  In sorted order equal
@@ -34,12 +36,15 @@ LENGTH = 50
 ANCHOR_BYTES = 20
 GROUP_BYTES = 2 << 20
 BUCKET_BYTES = 2 << 20
+#: An anchor found that often is dealt out by strings; counts below the second number are not sent.
+COMMON, NOTED = 1 << 14, 4
 LOW = np.uint64(0xFFFFFFFF)
 PLACE = np.uint64(0xFFFFFF)
 
 #: What is known of an anchor that is sent: place in its group and number of its windows, and how far before it they start.
 ENTRY = np.dtype([("key", "<u4"), ("start", "<u4"), ("windows", "u1"), ("lead", "u1")])
 SPAN = np.dtype([("start", "<u4"), ("size", "<u4")])
+COUNT = np.dtype([("hash", "<u4"), ("more", "<u4")])
 
 
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -245,17 +250,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     dealt = docs.withColumn("repeat_group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
 
     def hash_anchors(rows: pa.Table) -> pa.Table:
-        found = np.unique(Group(rows, length).anchors()[0])
+        found, counts = np.unique(Group(rows, length).anchors()[0], return_counts=True)
         parts = list(split_by((found >> np.uint64(32)) % np.uint64(buckets)))
+        noted = np.zeros(len(found), COUNT)
+        noted["hash"], noted["more"] = found & LOW, counts - 1
         return pa.table({"bucket": pa.array([b for b, _ in parts], pa.int64()),
                          "repeat_group": pa.array([rows.column("repeat_group")[0].as_py()] * len(parts), pa.int64()),
-                         "hashes": binary([(found[at] & LOW).astype("<u4") for _, at in parts])})
+                         "hashes": binary([noted["hash"][at] for _, at in parts]),
+                         "common": binary([noted[at][counts[at] >= NOTED] for _, at in parts])})
 
     def shared_anchors(rows: pa.Table) -> pa.Table:
+        """Of each group's anchors those that another group has, and which of these are common."""
         parts = [np.frombuffer(x, "<u4") for x in rows.column("hashes").to_pylist()]
+        noted = np.frombuffer(b"".join(rows.column("common").to_pylist()), COUNT)
         values, counts = np.unique(np.concatenate(parts), return_counts=True)
-        shared = values[counts > 1]
-        return rows.set_column(2, "hashes", binary([p[np.isin(p, shared, assume_unique=True)] for p in parts]))
+        shared, total = counts > 1, counts.astype(np.int64)
+        np.add.at(total, np.searchsorted(values, noted["hash"]), noted["more"])
+        among = lambda some: binary([p[np.isin(p, values[some], assume_unique=True)] for p in parts])
+        return rows.set_column(2, "hashes", among(shared)).set_column(3, "common", among(shared & (total >= COMMON)))
 
     def entries(left: pa.Table, right: pa.Table) -> pa.Table:
         names = ["bucket", "repeat_group", "docs", "entries", "data"]
@@ -265,14 +277,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         hashes, place, begin, end, text = group.anchors()
         bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
         known = bucket << np.uint64(32) | hashes & LOW
-        shared = [np.frombuffer(h, "<u4").astype(np.uint64) | np.uint64(b << 32)
-                  for b, h in zip(right.column("bucket").to_pylist(), right.column("hashes").to_pylist())]
+        shared, common = (np.concatenate([np.zeros(0, np.uint64), *(
+            np.frombuffer(h, "<u4").astype(np.uint64) | np.uint64(b << 32)
+            for b, h in zip(right.column("bucket").to_pylist(), right.column(name).to_pylist()))]) for name in ("hashes", "common"))
         order = np.lexsort((group.doc[text], hashes))
         same = hashes[order[1:]] == hashes[order[:-1]]
         local = np.zeros(len(hashes), bool)
         local[order[1:]] |= same
         local[order[:-1]] |= same
-        keep = np.flatnonzero(local | np.isin(known, np.concatenate([np.zeros(0, np.uint64), *shared])))
+        keep = np.flatnonzero(local | np.isin(known, shared))
         out = np.zeros(len(keep), ENTRY)
         out["key"], out["start"] = hashes[keep] & LOW, begin[keep]
         out["windows"], out["lead"] = end[keep] - begin[keep] + 1, place[keep] - begin[keep]
@@ -281,9 +294,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         none = np.zeros(0, np.uint8)
         columns = [(number % buckets, none, none, merged(begin[keep][settled], end[keep][settled] + length))]
         rest = np.flatnonzero(~settled)
-        for b, at in split_by(bucket[rest]):
-            of, step = expand(out["windows"][rest[at]].astype(np.int64) + length - 1)
-            columns.append((b, doc[rest[at]], out[rest[at]], group.data[begin[keep][rest[at]][of] + step]))
+        # The strings of a common anchor become entries of one window each, which meet where their own hash sends them.
+        single = np.isin(known[keep][rest], common)
+        of, step = expand(np.where(single, out["windows"][rest], 1).astype(np.int64))
+        rest, single = rest[of], single[of]
+        first, sent = begin[keep][rest] + step, out[rest]
+        sent["start"], sent["lead"] = first, sent["lead"] - step
+        sent["windows"][single] = 1
+        bucket = np.where(single, mix(group.prefix(first, first + length)) % np.uint64(buckets), bucket[rest])
+        for b, at in split_by(bucket):
+            of, step = expand(sent["windows"][at].astype(np.int64) + length - 1)
+            columns.append((b, doc[rest[at]], sent[at], group.data[first[at][of] + step]))
         return pa.table({"bucket": pa.array([c[0] for c in columns], pa.int64()),
                          "repeat_group": pa.array([number] * len(columns), pa.int64()),
                          **{name: binary([c[i] for c in columns]) for i, name in enumerate(names[2:], 1)}})
@@ -326,8 +347,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return out
 
     by_group = dealt.groupBy("repeat_group")
-    shared = (by_group.applyInArrow(hash_anchors, "bucket long, repeat_group long, hashes binary")
-              .groupBy("bucket").applyInArrow(shared_anchors, "bucket long, repeat_group long, hashes binary"))
+    shared = (by_group.applyInArrow(hash_anchors, "bucket long, repeat_group long, hashes binary, common binary")
+              .groupBy("bucket").applyInArrow(shared_anchors, "bucket long, repeat_group long, hashes binary, common binary"))
     found = (by_group.cogroup(shared.groupBy("repeat_group"))
              .applyInArrow(entries, "bucket long, repeat_group long, docs binary, entries binary, data binary")
              .groupBy("bucket").applyInArrow(spans, "repeat_group long, spans binary"))

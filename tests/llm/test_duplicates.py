@@ -59,15 +59,34 @@ def test_repeated_strings_are_removed(docs, texts, monkeypatch):
     for size in (suffixes.GROUP_BYTES, 4000):
         monkeypatch.setattr(suffixes, "GROUP_BYTES", size)
         monkeypatch.setattr(suffixes, "BUCKET_BYTES", size)
-        rows = {r["doc_id"]: r for r in suffixes.remove_repeats(docs).collect()}
-        seen = set()
-        for i, text in enumerate(texts):
-            raw = (text or "").encode()
-            windows = [raw[j:j + 50] for j in range(len(raw) - 49)]
-            gone = {k for j, w in enumerate(windows) if w in seen for k in range(j, j + 50)}
-            seen.update(windows)
-            assert bytes(rows[i]["kept"]) == bytes(b for k, b in enumerate(raw) if k not in gone)
-            assert (rows[i]["n_removed"], rows[i]["content"]) == (len(gone), "extra")
+        check_repeats(docs, dict(enumerate(texts)))
+
+
+def check_repeats(docs, texts: dict[int, str | None]) -> None:
+    """Compare with a plain search through every 50-byte string of all earlier texts."""
+    rows, seen = {r["doc_id"]: r for r in suffixes.remove_repeats(docs).collect()}, set()
+    for i, text in texts.items():
+        raw = (text or "").encode()
+        windows = [raw[j:j + 50] for j in range(len(raw) - 49)]
+        gone = {k for j, w in enumerate(windows) if w in seen for k in range(j, j + 50)}
+        seen.update(windows)
+        assert bytes(rows[i]["kept"]) == bytes(b for k, b in enumerate(raw) if k not in gone)
+        assert (rows[i]["n_removed"], rows[i]["content"]) == (len(gone), "extra")
+
+
+def test_a_short_line_in_a_third_of_all_texts(spark, monkeypatch):
+    """The line is no repeat by itself, but with the same words around it, it is."""
+    monkeypatch.setattr(suffixes, "GROUP_BYTES", 4000)
+    monkeypatch.setattr(suffixes, "COMMON", 16)
+    draw = random.Random(9)  # invented words
+    word = lambda: "".join(draw.choices("abdegiklmnorst", k=6))
+    line = "This line stands in very many texts."
+    texts = {}
+    for i in range(600):
+        around = [["then follows", "and before it"], [word(), word()]][i % 9 > 0]
+        middle = f" {around[0]} {line} {around[1]} " if i % 3 == 0 else " "
+        texts[i] = " ".join(word() for _ in range(20)) + middle + " ".join(word() for _ in range(20))
+    check_repeats(spark.createDataFrame([(i, t, "extra") for i, t in texts.items()], SCHEMA), texts)
 
 
 def test_repeated_sentences_are_removed(spark):
