@@ -25,23 +25,37 @@ from starmart.sources import read_table
 
 UNKNOWN = "unknown"
 #: Short notices by which texts state their licence.
-NOTICES = {
+STATED = {
+    "agpl": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+             "Licensed under the GNU Affero General Public License"],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
+    "boost": ["Distributed under the Boost Software License, Version 1.0"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Use of this source code is governed by a BSD-style license", "Released under the BSD License"],
     "cc-by": ["This work is licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"],
     "cc-by-nc": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Licensed under CC BY-NC 4.0"],
+    "cc-by-nd": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", "Licensed under CC BY-ND 4.0"],
     "cc-by-sa": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "Licensed under CC BY-SA 4.0"],
+    "epl": ["made available under the terms of the Eclipse Public License"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License",
             "Released under the GNU General Public License, version 2"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "lgpl": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
              "Licensed under the GNU Lesser General Public License"],
     "mit": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
+#: How a line for tools names each family.
+TAGS = {"agpl": "AGPL-3.0", "apache-2.0": "Apache-2.0", "boost": "BSL-1.0", "bsd": "BSD-3-Clause", "epl": "EPL-2.0", "gpl": "GPL-3.0",
+        "isc": "ISC", "lgpl": "LGPL-3.0", "mit": "MIT", "mpl-2.0": "MPL-2.0", "unlicense": "Unlicense"}
+#: A text that says it is not under a licence states none; this family explains its words better.
+DENIED = "denied"
+NOTICES = {family: texts + [f"SPDX-License-Identifier: {t}" for f, t in TAGS.items() if f == family] for family, texts in STATED.items()} | {
+    DENIED: ["not " + text for texts in STATED.values() for text in texts if text.startswith(("Released under", "Licensed under"))]}
 #: Paragraphs of the corpus that the model and its calibration see at most.
 MAX_BACKGROUND = 4000
 LEAST_SHARE = 0.7
@@ -162,7 +176,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     ``LEAST_SHARE``.  A notice that is wrapped has one row, at the line with most of it;
     a document's wrapped notices of one family count once.
     """
-    found = (model.scores(docs).select("doc_id", "step", F.explode("found").alias("f")).where("f.odds > 0")
+    found = (model.scores(docs).select("doc_id", "step", F.explode("found").alias("f")).where((F.col("f.odds") > 0) & (F.col("f.license") != DENIED))
              .groupBy("doc_id", "f.license", "f.line", F.col("step").isNotNull().alias("wrapped"))
              .agg(F.max("f.odds").alias("odds"), F.max("f.share").alias("share")))
     # A family that single lines state has no need of the windows around them.

@@ -50,3 +50,19 @@ def test_wrapped_and_several_notices(spark):
     docs = spark.createDataFrame(prose + told, "doc_id long, text string")
     found = sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(docs, licenses.fit_licenses(docs)).collect())
     assert found == [(100, "gpl"), (101, "lgpl"), (102, "apache-2.0"), (102, "mit"), (103, "gpl")]
+
+
+def test_families_that_share_their_words(spark):
+    prose = [(i, f"The river {i} was wide and the boat of the man went under the bridge.\nIt is the end of story {i}.") for i in range(60)]
+    told = {
+        "agpl": "you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as published by",
+        "cc-by-nd": "This photo is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.",
+        "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "boost": "Distributed under the Boost Software License, Version 1.0. (See accompanying file)",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "mit": "// SPDX-License-Identifier: MIT", "gpl": "# SPDX-License-Identifier: GPL-3.0-or-later",
+        "": "This file is not released under the MIT License.", "none": "SPDX-License-Identifier: Proprietary"}
+    docs = spark.createDataFrame(prose + [(100 + i, text) for i, text in enumerate(told.values())], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs, licenses.fit_licenses(docs)).collect()}
+    assert found == {(100 + i, family) for i, family in enumerate(told) if family not in ("", "none")}
