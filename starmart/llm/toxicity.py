@@ -26,9 +26,11 @@ HASH_BITS = 19
 STEM_BYTES = (4, 6)
 FACTORS = 6
 MAX_SAMPLE_ROWS = 15_000
-#: Terms in fewer sampled documents, or as common in either class, carry no evidence.
+#: Terms in fewer sampled documents, or as common in either class, carry no evidence of their own.
 LEAST_DOCUMENTS = 3
-LEAST_DEVIATION = 4.0
+LEAST_DEVIATION = 3.0
+#: The most frequent of the other terms are tried in pairs.  As there are many pairs, they must stand out more.
+PAIRED_TERMS, LEAST_PAIR_DEVIATION = 512, 7.0
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +77,25 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
+def telling_in_pairs(found: np.ndarray, first: np.ndarray, labels: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which of the ``chosen`` terms tell the classes apart together with another one of them."""
+    place = np.full(1 << HASH_BITS, -1)
+    place[chosen] = np.arange(len(chosen))
+    both, hits = np.zeros((2, len(chosen), len(chosen)), np.float32)
+    for start in range(0, len(labels), 1024):
+        some = labels[start:start + 1024].astype(np.float32)
+        cuts = first[start:start + len(some) + 1]
+        column = place[found[cuts[0]:cuts[-1]]]
+        row = np.repeat(np.arange(len(some)), np.diff(cuts))
+        has = np.zeros((len(some), len(chosen)), np.float32)
+        has[row[column >= 0], column[column >= 0]] = 1
+        both += has.T @ has
+        hits += has.T @ (has * some[:, None])
+    share = labels.mean() if len(labels) else 0.0
+    deviation = np.abs(hits - both * share) / np.sqrt(both * share * (1 - share) + 1e-3)
+    return ((deviation >= LEAST_PAIR_DEVIATION) & (both >= LEAST_DOCUMENTS)).any(axis=1)
+
+
 def fit(found: np.ndarray, first: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 256,
         rate: float = 0.03, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
     """Fit by Adam steps on the logistic loss.  With one class only, every text gets its share."""
@@ -86,6 +107,9 @@ def fit(found: np.ndarray, first: np.ndarray, labels: np.ndarray, epochs: int =
     hits = np.bincount(found, weights=labels[rows], minlength=1 << HASH_BITS)
     deviation = np.abs(hits - counts * rate_all) / np.sqrt(counts * rate_all * (1 - rate_all) + 1e-9)
     keep = (counts >= LEAST_DOCUMENTS) & (deviation >= LEAST_DEVIATION)
+    neutral = np.flatnonzero(~keep & (counts >= LEAST_DOCUMENTS) & (counts < 0.95 * len(labels)))
+    neutral = neutral[np.argsort(-counts[neutral], kind="stable")[:PAIRED_TERMS]]
+    keep[neutral[telling_in_pairs(found, first, labels, neutral)]] = True
     slot = np.where(keep, np.cumsum(keep), 0).astype(np.int32)
     size = int(keep.sum()) + 1
     odds = np.log(rate_all / (1 - rate_all))

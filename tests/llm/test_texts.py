@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -105,5 +106,21 @@ def test_toxicity_learns_from_labels_and_bears_odd_rows(spark):
     assert all((r["toxicity"] >= 0.5) == (r["doc_id"] % 3 == 0) for r in scored if r["doc_id"] is not None and 150 <= r["doc_id"] < 240)
     unlabelled = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0))).collect()
     assert {r["toxicity"] for r in unlabelled} == {0.5}
-    pair = toxicity.fit(np.tile([1, 2, 1, 2], 100), np.arange(401), np.zeros(400))
-    assert pair.vectors.shape[1] == toxicity.FACTORS
+
+
+def test_toxicity_learns_pairs_of_neutral_terms():
+    """Made-up terms: each is as common in either class, and only both together, or neither, is toxic."""
+    draw = random.Random(3)
+    common = [f"w{i}" for i in range(300)]
+
+    def made(count: int) -> tuple[list[str], np.ndarray]:
+        has = [(draw.random() < 0.5, draw.random() < 0.5) for _ in range(count)]
+        return ([" ".join([*draw.sample(common, 20), *["those"] * a, *["people"] * b, "end"]) for a, b in has],
+                np.array([float(a == b) for a, b in has]))
+    (learnt, labels), (new, truth) = made(2000), made(600)
+    found, first = toxicity.terms(pa.array(learnt))
+    model = toxicity.fit(found, first.astype(np.int64), labels)
+    right = lambda: ((model.score(pa.array(new)) >= 0.5) == truth).mean()
+    assert right() > 0.95
+    model.vectors[:] = 0  # what is left is linear
+    assert right() < 0.8
