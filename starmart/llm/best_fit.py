@@ -33,7 +33,7 @@ from starmart.sources import read_table
 
 END_ID = 0
 SIZE = 2048
-BROADCAST_ROWS = 1 << 20  # of 56 bytes each
+BROADCAST_ROWS = 1 << 19  # about 170 bytes each once they are broadcast
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, place long"
 PLAN = "length int, first long, each long, sequences long, sequence_id long, offset long"
