@@ -9,8 +9,6 @@ results are merged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +20,7 @@ from starmart.sources import read_table
 NEAREST = 10
 SHARD_ROWS = 4096
 QUERY_ROWS = 512
+SHARE_BLOCKS = 32
 LINKS, POOL = 16, 48
 LAYER_SHARE = 16
 BEAM = 96
@@ -162,34 +161,41 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
                          "links": pa.array([[n.tobytes() for _, n in layers]])})
 
     def block(rows: pa.Table) -> pa.Table:
-        return pa.table({"size": rows.column("size")[:1], "query_ids": binary([rows.column("vec_id").to_numpy()]),
+        return pa.table({"block": rows.column("block")[:1], "size": rows.column("size")[:1], "query_ids": binary([rows.column("vec_id").to_numpy()]),
                          "queries": binary([np.stack(rows.column("embedding").to_numpy())])})
 
     def binary(arrays: list[np.ndarray]) -> pa.Array:
         return pa.array([a.tobytes() for a in arrays], pa.binary())
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                ids, query_ids, layers, links, vectors, queries, size = (batch.column(c)[row].as_py() for c in (
-                    "ids", "query_ids", "layers", "links", "vectors", "queries", "size"))
-                ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
-                vectors, queries = (np.frombuffer(x).reshape(-1, size) for x in (vectors, queries))
-                graph = [(np.frombuffer(m, "<i4").astype(np.int64), np.frombuffer(n, "<i4").reshape(-1, 2 * LINKS)) for m, n in zip(layers, links)]
-                found = search(vectors, graph, queries, nearest + 1)
+    def results(graph: pa.Table, asked: pa.Table) -> pa.Table:
+        """The nearest vectors of one shard for one share of the queries, block by block."""
+        parts = [pa.table({"query_id": pa.array([], pa.int64()), "point": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})]
+        if len(graph) and len(asked):
+            ids, layers, links, vectors, size = (graph.column(c)[0].as_py() for c in ("ids", "layers", "links", "vectors", "size"))
+            ids, vectors = np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, size)
+            shard_layers = [(np.frombuffer(m, "<i4").astype(np.int64), np.frombuffer(n, "<i4").reshape(-1, 2 * LINKS)) for m, n in zip(layers, links)]
+            for query_ids, queries in zip(asked.column("query_ids"), asked.column("queries")):
+                query_ids, queries = np.frombuffer(query_ids.as_py(), np.int64), np.frombuffer(queries.as_py()).reshape(-1, size)
+                found = search(vectors, shard_layers, queries, nearest + 1)
                 query, place = np.nonzero(found >= 0)
                 found = found[query, place]
                 apart = np.sqrt(((vectors[found] - queries[query]) ** 2).sum(1))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (query_ids[query], ids[found], apart)], ["query_id", "point", "score"])
+                parts.append(pa.table({"query_id": query_ids[query], "point": ids[found], "score": apart}))
+        return pa.concat_tables(parts)
 
     graphs = (points.select(shard, "size", "vec_id", "embedding").groupBy("shard", "size")
               .applyInArrow(index, "shard long, size int, ids binary, vectors binary, layers array<binary>, links array<binary>").checkpoint())
     asked = usable(queries).dropDuplicates(["vec_id"]).withColumn("size", F.size("embedding"))
     blocks = asked.count() // QUERY_ROWS + 1
+    shares = (blocks - 1) // SHARE_BLOCKS + 1
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>"))
     dealt = (asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).select("block", "size", "vec_id", "embedding")
-             .groupBy("block", "size").applyInArrow(block, "size int, query_ids binary, queries binary")
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))))
-    found = graphs.join(dealt, ["shard", "size"]).mapInArrow(results, "query_id long, point long, score double")
+             .groupBy("block", "size").applyInArrow(block, "block long, size int, query_ids binary, queries binary")
+             .select("size", F.pmod("block", F.lit(shares)).alias("share"), "query_ids", "queries", every(shards).alias("shard")))
+    # A shard is sent once per share of the queries, not once per block, and has a task of its own: searching takes far longer than reading.
+    key, tasks = ["shard", "size", "share"], shards * shares
+    found = (graphs.withColumn("share", every(shares)).repartition(tasks, *key).groupBy(*key)
+             .cogroup(dealt.repartition(tasks, *key).groupBy(*key)).applyInArrow(results, "query_id long, point long, score double"))
     order = Window.partitionBy("query_id").orderBy("score", "point")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest + 1).drop("rank")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")

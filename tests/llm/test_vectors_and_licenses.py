@@ -30,6 +30,19 @@ def test_recall_and_ties(spark, monkeypatch):
     assert found[found.query_id == 0].sort_values("rank").vec_id.tolist() == list(range(100, 110))
 
 
+def test_many_blocks_of_queries_meet_every_shard(spark, monkeypatch):
+    """Each shard searches its queries in shares of a few blocks, in a task of its own."""
+    for name, rows in (("SHARD_ROWS", 60), ("QUERY_ROWS", 10), ("SHARE_BLOCKS", 3)):
+        monkeypatch.setattr(hnsw, name, rows)
+    vectors = np.random.default_rng(3).normal(size=(300, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = hnsw.nearest_vectors(table, table.where("vec_id % 3 = 0"), 3)
+    apart = ((vectors[:, None] - vectors) ** 2).sum(2)
+    np.fill_diagonal(apart, np.inf)
+    want = {(q, rank + 1, int(v)) for q in range(0, 300, 3) for rank, v in enumerate(np.argsort(apart[q])[:3])}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()} == want
+
+
 def test_license_notices(spark):
     prose = [(i, f"The river {i} was wide and the boat of the man went under the bridge.\nIt is the end of story {i}.", "x") for i in range(60)]
     told = [(100, "Intro line\nThis file is released under the MIT License.\nmore", "x"), (101, "licensed under the apache license, version 2.0!", None),
