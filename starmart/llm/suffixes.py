@@ -20,8 +20,6 @@ equal places.  So the work is dealt out by anchors:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -224,18 +222,32 @@ class Group:
         return anchors(self.data, self.prefix, self.texts_at, self.length)
 
 
-def split_by(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The positions of each value."""
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-    for part in np.split(order, cuts) if len(order) else ():
-        yield int(bucket[part[0]]), part
+def pieces(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One binary value for each of ``counts``: that many of the ``values``, one after another."""
+    ends = np.concatenate(([0], np.cumsum(counts))) * values.dtype.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
 def binary(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
 
+def joined(column: pa.ChunkedArray, kind: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """The values in all rows of a binary column, and how many each row has."""
+    counts = pc.binary_length(column).to_numpy().astype(np.int64) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), kind), counts
+
+
+def heads_of(sorted_: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.insert(sorted_[1:] != sorted_[:-1], 0, True)) if len(sorted_) else np.zeros(0, np.int64)
+
+
+def sums(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Sums over the runs that begin at ``heads``."""
+    return np.add.reduceat(values.astype(np.int64), heads) if len(heads) else np.zeros(0, np.int64)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -251,22 +263,26 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def hash_anchors(rows: pa.Table) -> pa.Table:
         found, counts = np.unique(Group(rows, length).anchors()[0], return_counts=True)
-        parts = list(split_by((found >> np.uint64(32)) % np.uint64(buckets)))
+        bucket = ((found >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        found, counts, bucket = found[order], counts[order], bucket[order]
+        heads = heads_of(bucket)
         noted = np.zeros(len(found), COUNT)
         noted["hash"], noted["more"] = found & LOW, counts - 1
-        return pa.table({"bucket": pa.array([b for b, _ in parts], pa.int64()),
-                         "repeat_group": pa.array([rows.column("repeat_group")[0].as_py()] * len(parts), pa.int64()),
-                         "hashes": binary([noted["hash"][at] for _, at in parts]),
-                         "common": binary([noted[at][counts[at] >= NOTED] for _, at in parts])})
+        often = counts >= NOTED
+        return pa.table({"bucket": bucket[heads], "repeat_group": np.full(len(heads), rows.column("repeat_group")[0].as_py(), np.int64),
+                         "hashes": pieces(noted["hash"], np.diff(np.append(heads, len(found)))),
+                         "common": pieces(noted[often], sums(often, heads))})
 
     def shared_anchors(rows: pa.Table) -> pa.Table:
         """Of each group's anchors those that another group has, and which of these are common."""
-        parts = [np.frombuffer(x, "<u4") for x in rows.column("hashes").to_pylist()]
-        noted = np.frombuffer(b"".join(rows.column("common").to_pylist()), COUNT)
-        values, counts = np.unique(np.concatenate(parts), return_counts=True)
+        hashes, sizes = joined(rows.column("hashes"), "<u4")
+        noted, _ = joined(rows.column("common"), COUNT)
+        values, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         shared, total = counts > 1, counts.astype(np.int64)
         np.add.at(total, np.searchsorted(values, noted["hash"]), noted["more"])
-        among = lambda some: binary([p[np.isin(p, values[some], assume_unique=True)] for p in parts])
+        first = np.cumsum(sizes) - sizes  # no row is without hashes
+        among = lambda chosen: pieces(hashes[chosen[place]], sums(chosen[place], first))
         return rows.set_column(2, "hashes", among(shared)).set_column(3, "common", among(shared & (total >= COMMON)))
 
     def entries(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -277,9 +293,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         hashes, place, begin, end, text = group.anchors()
         bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
         known = bucket << np.uint64(32) | hashes & LOW
-        shared, common = (np.concatenate([np.zeros(0, np.uint64), *(
-            np.frombuffer(h, "<u4").astype(np.uint64) | np.uint64(b << 32)
-            for b, h in zip(right.column("bucket").to_pylist(), right.column(name).to_pylist()))]) for name in ("hashes", "common"))
+        received = right.column("bucket").to_numpy().astype(np.uint64) << np.uint64(32)
+        shared, common = (np.repeat(received, sizes) | found for found, sizes in (joined(right.column(name), "<u4") for name in ("hashes", "common")))
         order = np.lexsort((group.doc[text], hashes))
         same = hashes[order[1:]] == hashes[order[:-1]]
         local = np.zeros(len(hashes), bool)
@@ -291,8 +306,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         out["windows"], out["lead"] = end[keep] - begin[keep] + 1, place[keep] - begin[keep]
         doc, bucket, number = group.doc[text[keep]], bucket[keep], left.column("repeat_group")[0].as_py()
         settled = doc > doc[first_equal(group.data, group.prefix, out, doc, begin[keep], length)]
-        none = np.zeros(0, np.uint8)
-        columns = [(number % buckets, none, none, merged(begin[keep][settled], end[keep][settled] + length))]
         rest = np.flatnonzero(~settled)
         # The strings of a common anchor become entries of one window each, which meet where their own hash sends them.
         single = np.isin(known[keep][rest], common)
@@ -302,12 +315,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         sent["start"], sent["lead"] = first, sent["lead"] - step
         sent["windows"][single] = 1
         bucket = np.where(single, mix(group.prefix(first, first + length)) % np.uint64(buckets), bucket[rest])
-        for b, at in split_by(bucket):
-            of, step = expand(sent["windows"][at].astype(np.int64) + length - 1)
-            columns.append((b, doc[rest[at]], sent[at], group.data[first[at][of] + step]))
-        return pa.table({"bucket": pa.array([c[0] for c in columns], pa.int64()),
-                         "repeat_group": pa.array([number] * len(columns), pa.int64()),
-                         **{name: binary([c[i] for c in columns]) for i, name in enumerate(names[2:], 1)}})
+        bucket = bucket.astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        rest, first, sent, bucket = rest[order], first[order], sent[order], bucket[order]
+        heads = heads_of(bucket)
+        size = sent["windows"].astype(np.int64) + length - 1
+        texts = [np.zeros(0, np.uint8)]
+        for part in np.array_split(np.arange(len(sent)), len(sent) // 4096 + 1):
+            of, step = expand(size[part])
+            texts.append(group.data[first[part][of] + step])
+        count = np.diff(np.append(heads, len(sent)))
+        # The row before all others holds the spans that are settled here.
+        own = merged(begin[keep][settled], end[keep][settled] + length)
+        ahead = lambda bytes_, column: pa.concat_arrays([pa.array([bytes_], pa.binary()), column])
+        return pa.table({"bucket": np.insert(bucket[heads], 0, number % buckets), "repeat_group": np.full(len(heads) + 1, number, np.int64),
+                         "docs": ahead(b"", pieces(doc[rest], count)), "entries": ahead(b"", pieces(sent, count)),
+                         "data": ahead(own.tobytes(), pieces(np.concatenate(texts), sums(size, heads)))})
 
     def spans(rows: pa.Table) -> pa.Table:
         # Rows without entries hold the spans that were settled in their group.
@@ -316,16 +339,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         settled = pa.table({"repeat_group": settled.column("repeat_group"), "spans": settled.column("data")})
         if not len(rows):
             return settled
-        parts = [np.frombuffer(x, ENTRY) for x in rows.column("entries").to_pylist()]
-        all_ = np.concatenate(parts)
-        doc = np.frombuffer(b"".join(rows.column("docs").to_pylist()), np.int64)
-        data = np.frombuffer(b"".join(rows.column("data").to_pylist()), np.uint8)
+        all_, sizes = joined(rows.column("entries"), ENTRY)
+        doc, data = joined(rows.column("docs"), np.int64)[0], joined(rows.column("data"), np.uint8)[0]
         size = all_["windows"].astype(np.int64) + length - 1
         entry, begin, end = covered_spans(data, all_, doc, np.cumsum(size) - size, length)
         out = np.zeros(len(entry), SPAN)
         out["start"], out["size"] = all_["start"][entry] + begin, end - begin + length
-        cuts = np.searchsorted(entry, np.cumsum([len(p) for p in parts])[:-1])
-        found = pa.table({"repeat_group": rows.column("repeat_group"), "spans": binary(np.split(out, cuts))})
+        counts = np.diff(np.searchsorted(entry, np.cumsum(sizes)), prepend=0)
+        found = pa.table({"repeat_group": rows.column("repeat_group"), "spans": pieces(out, counts)})
         return pa.concat_tables([settled, found])
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:

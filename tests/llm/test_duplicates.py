@@ -129,3 +129,14 @@ def test_fingerprints(docs, texts):
         found = {(r["fingerprint"], r["near"]) for r in simhash.within_radius(prints, prints, radius).collect()}
         apart = lambda a, b: (int(a, 16) ^ int(b, 16)).bit_count()
         assert found == {(a, b) for a in rows.values() for b in rows.values() if a != b and apart(a, b) <= radius}
+
+
+def test_pieces_hold_the_values_of_their_runs():
+    import numpy as np
+    import pyarrow as pa
+    values, counts = np.arange(7, dtype="<u4"), np.array([2, 0, 5])
+    column = suffixes.pieces(values, counts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in column.to_pylist()] == [[0, 1], [], [2, 3, 4, 5, 6]]
+    found, sizes = suffixes.joined(pa.chunked_array([column]), "<u4")
+    assert found.tolist() == values.tolist() and sizes.tolist() == counts.tolist()
+    assert suffixes.pieces(values[:0], counts[:0]).to_pylist() == []
