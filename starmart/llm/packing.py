@@ -35,12 +35,12 @@ SIZES = (256, 512, 1024, 2048)
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 15
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 # With no two blanks in a row, the tokenizer always splits before a blank and
 # before a line break, so the units between them encode alone as in the text.
 BLANKS = re.compile(r"\s\s")
 JOINED_UNITS = 1000
-ENCODED_CHARS = 1 << 19
+ENCODED_CHARS = 1 << 17
 
 PIECES = ("doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long, step_group long")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import random
 import re
 import zlib
@@ -124,3 +126,23 @@ def test_toxicity_learns_pairs_of_neutral_terms():
     assert right() > 0.95
     model.vectors[:] = 0  # what is left is linear
     assert right() < 0.8
+
+
+def test_encoding_takes_little_memory_beside_the_texts():
+    """A process of its own encodes 16 MB of made-up words; its peak grows by less than 100 MB."""
+    code = """
+import os, random, resource, sys
+import pyarrow as pa
+from starmart.llm import packing
+peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024
+draw, encode = random.Random(1), packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(200_000)]
+rows = pa.RecordBatch.from_pydict({"text": [" ".join(draw.choices(words, k=300)) for _ in range(8000)]})
+before = peak()
+for _, texts in packing.text_blocks(iter([rows]), block_bytes=packing.BLOCK_BYTES):
+    encode(texts)
+print(peak() - before)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True, check=True)
+    assert int(done.stdout) < 100
