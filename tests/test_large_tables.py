@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.layout import save_clustered
 from starmart.operators.quality import reconcile, reconcile_ranges
-from starmart.operators.similar import nearest_text
+from starmart.operators.similar import nearest_text, possible_pieces
 
 
 def test_a_filter_on_any_column_skips_most_files(spark, tmp_dir):
@@ -60,3 +60,8 @@ def test_the_nearest_text_is_that_of_all_pairs(spark, distance):
     want = (a.distinct().crossJoin(b.withColumnRenamed("title", "nearest")).withColumn("edits", edits).where(F.col("edits") <= distance)
             .groupBy("title").agg(F.min(F.struct("edits", "nearest")).alias("best")).select("title", "best.nearest", "best.edits"))
     assert bag(rows_of(nearest_text(a, b, "title", distance))) == bag(rows_of(want))
+
+
+def test_a_text_is_looked_up_by_few_of_its_pieces(spark):
+    asked = spark.createDataFrame([("abcdefghijklmnopqrstuvwxyz0123",)] * 2 + [(None,)], "title string")
+    assert possible_pieces(asked, "title", 2).count() == 19
