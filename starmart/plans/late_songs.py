@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starmart.plans.plays import FACT_B_COLUMNS, FACT_B_SCHEMA, MATCH_COLUMNS, catalog_matches, plays_by_match
+from starmart.plans.plays import FACT_B_SCHEMA, MATCH_COLUMNS, catalog_matches, plays_by_match, with_play_id
 from starmart.sources.parts import PartTable, bucket
 
 FILES_PER_BUCKET = 4
@@ -35,7 +35,7 @@ def store_plays(spark: SparkSession, log: DataFrame, songs: DataFrame, path: str
 
 def stored_plays(spark: SparkSession, path: str) -> DataFrame:
     stored = PartTable(spark, path).read()
-    return stored.select(FACT_B_COLUMNS) if stored is not None else spark.createDataFrame([], FACT_B_SCHEMA)
+    return with_play_id(stored) if stored is not None else spark.createDataFrame([], FACT_B_SCHEMA)
 
 
 def take_in_songs(spark: SparkSession, songs: DataFrame, path: str, delivery: str) -> DataFrame:

@@ -49,6 +49,13 @@ def test_a_delivery_leaves_the_buckets_of_other_songs(spark, tables, tmp_dir):
     assert stored_plays(spark, tmp_dir + "/none").count() == take_in_songs(spark, songs, tmp_dir + "/none", "second").count() == 0
 
 
+def test_stored_plays_get_their_ids_when_read(spark, tables, tmp_dir):
+    log, songs = tables
+    found = store_plays(spark, log, songs, tmp_dir + "/ids", "first", buckets=4)
+    assert "play_id" not in PartTable(spark, tmp_dir + "/ids").read().columns
+    assert found.columns == fact_plays_all(log, songs).columns and found.where("play_id IS NULL").count() == 0
+
+
 def test_a_cube_grows_by_its_deliveries_once_each(spark, tmp_dir):
     sales = spark.range(500).select((F.col("id") % 3).alias("month"), F.when(F.col("id") % 7 > 0, F.col("id") % 7).alias("country"),
                                     F.col("id").cast("decimal(18,2)").alias("amount"), "id")
